@@ -35,7 +35,17 @@ def clean_base64(text: Column) -> Column:
 
 
 def decode_base64_lenient(text: Column) -> Column:
-    """Decoded bytes of ``text`` under the lenient rule, or null when it is not valid base64."""
+    """Decoded bytes of ``text`` under the lenient rule, or null when it is not valid base64.
+
+    Canonical text (alphabet characters, at most two trailing pads, whole
+    quanta) is decoded directly; only other text goes through the cleaning
+    and the full rule.
+    """
+    canonical = text.rlike("^[A-Za-z0-9+/]*={0,2}$") & (F.length(text) % 4 == 0)
+    return F.when(canonical, F.try_to_binary(text, F.lit("base64"))).otherwise(_decode_irregular(text))
+
+
+def _decode_irregular(text: Column) -> Column:
     cleaned = clean_base64(text)
     ok = cleaned.rlike(ACCEPTED_PREFIX)
     data = F.regexp_replace(F.regexp_extract(cleaned, ACCEPTED_PREFIX, 1), "=", "")

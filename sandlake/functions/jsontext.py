@@ -19,7 +19,7 @@ characters and leading zeros are rejected; bare ``NaN``, ``Infinity`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Private-use character inserted after the opening quote of every string token.
@@ -56,26 +56,50 @@ def marked_key(name: str) -> str:
     return MARK + name
 
 
-def parse_object(text: Column) -> Column:
-    """Marked entries of ``text`` when it is exactly one JSON object, else null.
+def with_object(df: DataFrame, text: str, out: str = "_obj") -> DataFrame:
+    """Add ``out``: marked entries of column ``text`` when it is exactly one JSON object, else null.
 
-    The result is ``array<struct<key,value>>`` in text order; of repeated keys
-    only the last entry is kept.
+    The entries are ``array<struct<key,value>>`` in text order; of repeated
+    keys only the last entry is kept.  Every intermediate is its own column,
+    so each parse runs once per row.
     """
-    marked = mark_strings(text)
-    as_array = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), marked, F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    t = F.col(text)
     bad_token = F.when(
-        F.instr(text, "INF") + F.instr(text, "+Inf") + F.instr(text, "NaN") > 0,
-        F.regexp_replace(text, STRING_TOKEN, '""').rlike(_EXTRA_NON_NUMERIC),
+        F.instr(t, "INF") + F.instr(t, "+Inf") + F.instr(t, "NaN") > 0,
+        F.regexp_replace(t, STRING_TOKEN, '""').rlike(_EXTRA_NON_NUMERIC),
     ).otherwise(F.lit(False))
-    ok = (F.size(as_array) == 1) & wrapped.isNotNull() & ~bad_token
-    entries = F.map_entries(F.try_element_at(as_array, F.lit(1)))
-    last_only = F.filter(
+    d = df.withColumn("_jm", mark_strings(t))
+    d = d.withColumn(
+        "_ja", F.from_json(F.concat(F.lit("["), F.col("_jm"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    ).withColumn(
+        "_jw", F.from_json(F.concat(F.lit('{"v":'), F.col("_jm"), F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    )
+    ok = (F.size(F.col("_ja")) == 1) & F.col("_jw").isNotNull() & ~bad_token
+    d = d.withColumn("_je", F.when(ok, F.map_entries(F.try_element_at(F.col("_ja"), F.lit(1)))))
+    return d.withColumn(out, pinned(last_entries(F.col("_je")))).drop("_jm", "_ja", "_jw", "_je")
+
+
+def pinned(value: Column) -> Column:
+    """``value``, computed once in the projection that defines it.
+
+    Catalyst pushes a filter below the projections it references, replacing
+    each derived column by its defining expression.  For a parsed payload that
+    would copy the whole parse into every reference of the filter.  An
+    always-true guard on the partition id marks the column as
+    non-deterministic, which keeps filters on it (and on columns derived from
+    it) above the projection that computes it; the value is unchanged.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), value)
+
+
+def last_entries(entries: Column) -> Column:
+    """Entries with only the last of each repeated key (``entries`` should be a column reference)."""
+    keys = F.transform(entries, lambda e: e["key"])
+    dedup = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
     )
-    return F.when(ok, last_only)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(dedup)
 
 
 def has_key(obj: Column, name: str) -> Column:
@@ -84,7 +108,10 @@ def has_key(obj: Column, name: str) -> Column:
 
 
 def get_raw(obj: Column, name: str) -> Column:
-    """Marked raw value of top-level key ``name``, or null when absent or JSON null."""
+    """Marked raw value of top-level key ``name``, or null when absent or JSON null.
+
+    Materialise the result as a column before using it more than once.
+    """
     return F.try_element_at(F.filter(obj, lambda e: e["key"] == F.lit(marked_key(name))), F.lit(-1))["value"]
 
 
@@ -103,8 +130,7 @@ def kind(raw: Column) -> Column:
 
 def quote(text: Column) -> Column:
     """``text`` as a JSON string literal."""
-    j = F.to_json(F.array(text))
-    return j.substr(F.lit(2), F.length(j) - 2)
+    return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
 
 
 def unmark_nested(raw: Column) -> Column:
@@ -160,6 +186,15 @@ def quote_literal(name: str) -> str:
     return json.dumps(name, ensure_ascii=False)
 
 
+def with_field(df: DataFrame, obj: str, name: str, prefix: str) -> DataFrame:
+    """Add ``<prefix>_has``, ``<prefix>_raw``, ``<prefix>_kind`` and ``<prefix>_text`` for key ``name``."""
+    d = df.withColumn(f"{prefix}_raw", get_raw(F.col(obj), name)).withColumn(
+        f"{prefix}_has", has_key(F.col(obj), name)
+    )
+    raw = F.col(f"{prefix}_raw")
+    return d.withColumn(f"{prefix}_kind", kind(raw)).withColumn(f"{prefix}_text", value_text(raw))
+
+
 def double_json(value: Column) -> Column:
     """JSON text of a double: a number, or NaN / Infinity / -Infinity as bare tokens."""
     return value.cast("string")

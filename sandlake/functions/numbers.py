@@ -42,17 +42,13 @@ def _strip_ws(text: Column) -> Column:
 
 
 def parse_float_text(text: Column) -> Column:
-    """Double value of ``text`` under the float-literal grammar, else null."""
-    core = F.lower(F.regexp_replace(_strip_ws(text), "_", ""))
-    unsigned = F.regexp_replace(core, r"^[+-]", "")
-    negative = core.startswith("-")
-    value = (
-        F.when(unsigned == "nan", F.lit(float("nan")))
-        .when(unsigned.isin("inf", "infinity"),
-              F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(core.try_cast("double"))
-    )
-    return F.when(text.rlike(FLOAT_LITERAL), value)
+    """Double value of ``text`` under the float-literal grammar, else null.
+
+    The grammar guard admits only forms the double cast reads the same way
+    (``nan``, ``inf`` and ``infinity`` with any case and sign included).
+    """
+    core = F.regexp_replace(_strip_ws(text), "_", "")
+    return F.when(text.rlike(FLOAT_LITERAL), core.try_cast("double"))
 
 
 def normalize_points_text(text: Column) -> Column:
@@ -62,15 +58,7 @@ def normalize_points_text(text: Column) -> Column:
 
 def parse_decimal_text(text: Column) -> Column:
     """Double value of ``text`` when it is a plain decimal literal or signed NaN/Infinity."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    unsigned = F.regexp_replace(trimmed, r"^[+-]", "")
-    value = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(unsigned == "Infinity",
-              F.when(trimmed.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(trimmed.try_cast("double"))
-    )
-    return F.when(text.rlike(DECIMAL_LITERAL), value)
+    return F.when(text.rlike(DECIMAL_LITERAL), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
 
 
 def round_half_away(value: Column, scale: int = 2) -> Column:

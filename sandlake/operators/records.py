@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from sandlake.functions import jsontext as J
 from sandlake.functions.dates import utc_day
 from sandlake.functions.encoding import decode_base64_lenient, encode_base64, utf8_text
-from sandlake.functions.numbers import normalize_points_text
+from sandlake.functions.numbers import parse_float_text
 
 MESSAGE_SCHEMA = "record_id string, partition_key string, data string, arrival_ts timestamp"
+MESSAGE_SCHEMA_COLUMNS = ["record_id", "partition_key", "data", "arrival_ts"]
 
 POINTS_KEY = "Puntos"
 DAY_KEY = "processing_date"
@@ -39,7 +40,7 @@ DELIVERY_COLUMNS = ["record_id", "result", "error_type", "processing_date", "pay
 def decode(df: DataFrame, data: str = "data") -> DataFrame:
     """Add ``_text`` (decoded UTF-8 text or null) and ``_obj`` (marked object or null)."""
     text = utf8_text(decode_base64_lenient(F.col(data)))
-    return df.withColumn("_text", text).withColumn("_obj", J.parse_object(F.col("_text")))
+    return J.with_object(df.withColumn("_text", text), "_text", "_obj")
 
 
 def decode_failure(record_id: Column, data: Column, text: Column, obj: Column) -> Column:
@@ -51,33 +52,34 @@ def decode_failure(record_id: Column, data: Column, text: Column, obj: Column) -
     )
 
 
-def points_fields(obj: Column, key: str = POINTS_KEY) -> dict[str, Column]:
-    """Presence, raw text, kind and normalised value of a top-level points key."""
-    raw = J.get_raw(obj, key)
-    has = J.has_key(obj, key)
-    kind = J.kind(raw)
-    text = J.value_text(raw)
-    value = F.when(kind.isin("string", "integer", "number"), normalize_points_text(text))
-    return {"has": has, "raw": raw, "kind": kind, "text": text, "value": value}
+def with_points(df: DataFrame, obj: str = "_obj", key: str = POINTS_KEY, prefix: str = "_p") -> DataFrame:
+    """Add the presence, raw text, kind and normalised value (``<prefix>_value``) of a points key."""
+    d = J.with_field(df, obj, key, prefix)
+    kind, text = F.col(f"{prefix}_kind"), F.col(f"{prefix}_text")
+    d = d.withColumn(f"{prefix}_num", F.when(kind.isin("string", "integer", "number"), F.replace(text, F.lit(","), F.lit(""))))
+    return d.withColumn(f"{prefix}_value", parse_float_text(F.col(f"{prefix}_num")))
 
 
 def transform(df: DataFrame, day: Column | None = None) -> DataFrame:
     """Tag every message and build the normalised payload of the good ones.
 
     ``day`` is the processing day to stamp; by default the UTC date of
-    ``arrival_ts``.  Output columns: the delivery columns plus
-    ``partition_key``, ``arrival_ts`` and helper columns prefixed ``_``.
+    ``arrival_ts``.  Output columns: the delivery columns plus the input's
+    other columns and helper columns prefixed ``_`` (``_obj`` the parsed
+    object, ``_has_points`` / ``_points`` the normalised points,
+    ``_incoming_day`` the payload's own processing day).
     """
     stamped_day = utc_day(F.col("arrival_ts")) if day is None else day
-    d = decode(df)
-    p = points_fields(F.col("_obj"))
+    d = with_points(decode(df))
+    d = J.with_field(d, "_obj", DAY_KEY, "_d")
     failure = decode_failure(F.col("record_id"), F.col("data"), F.col("_text"), F.col("_obj"))
-    error_type = F.coalesce(failure, F.when(p["has"] & p["value"].isNull(), F.lit("number")))
     d = (
-        d.withColumn("_has_points", p["has"])
-        .withColumn("_points", p["value"])
-        .withColumn("_incoming_day", J.value_text(J.get_raw(F.col("_obj"), DAY_KEY)))
-        .withColumn("error_type", error_type)
+        d.withColumn("error_type", J.pinned(
+            F.coalesce(failure, F.when(F.col("_p_has") & F.col("_p_value").isNull(), F.lit("number")))))
+        .withColumn("_has_points", F.col("_p_has"))
+        .withColumn("_points", F.col("_p_value"))
+        .withColumn("_incoming_day", F.col("_d_text"))
+        .withColumn("_day", stamped_day)
     )
     ok = F.col("error_type").isNull()
     payload = J.render_object(
@@ -85,13 +87,13 @@ def transform(df: DataFrame, day: Column | None = None) -> DataFrame:
         drop=[POINTS_KEY, DAY_KEY],
         extra=[
             (POINTS_KEY, F.when(F.col("_has_points"), J.double_json(F.col("_points")))),
-            (DAY_KEY, J.quote(stamped_day)),
+            (DAY_KEY, J.quote(F.col("_day"))),
         ],
     )
     return (
         d.withColumn("record_id", F.coalesce(F.col("record_id"), F.lit(UNKNOWN_ID)))
         .withColumn("result", F.when(ok, F.lit(OK)).otherwise(F.lit(FAILED)))
-        .withColumn("processing_date", F.when(ok, stamped_day))
+        .withColumn("processing_date", F.when(ok, F.col("_day")))
         .withColumn("payload", F.when(ok, payload))
         .withColumn("data", F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("data"), F.lit(""))))
     )
@@ -116,13 +118,13 @@ def normalize_points(df: DataFrame) -> DataFrame:
     """Points text and normalised value for every message whose payload is one JSON object."""
     d = decode(df)
     d = d.where(decode_failure(F.col("record_id"), F.col("data"), F.col("_text"), F.col("_obj")).isNull())
-    p = points_fields(F.col("_obj"))
+    d = with_points(d)
     return d.select(
         "record_id",
-        p["has"].alias("has_puntos"),
-        p["text"].alias("raw"),
-        p["value"].alias("puntos"),
-        (~p["has"] | p["value"].isNotNull()).alias("valid"),
+        F.col("_p_has").alias("has_puntos"),
+        F.col("_p_text").alias("raw"),
+        F.col("_p_value").alias("puntos"),
+        (~F.col("_p_has") | F.col("_p_value").isNotNull()).alias("valid"),
     )
 
 
