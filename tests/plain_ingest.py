@@ -73,3 +73,66 @@ def same_json(a, b) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return a is b
     return a == b
+
+
+def decode_stage(record_id, data):
+    """(failure, text) of the decode steps alone."""
+    text = None
+    if data is not None:
+        try:
+            text = _b64(data).decode("utf-8")
+        except (binascii.Error, UnicodeDecodeError, ValueError):
+            text = None
+    if record_id is None or data is None:
+        return "envelope", text
+    if text is None:
+        return "encoding", None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "json", text
+    if not isinstance(obj, dict):
+        return "json", text
+    return None, text
+
+
+def points_text(obj):
+    """(has, raw text, float or None) of the payload's points key."""
+    if "Puntos" not in obj:
+        return False, None, None
+    v = obj["Puntos"]
+    if v is None:
+        raw = None
+    elif isinstance(v, bool):
+        raw = "true" if v else "false"
+    elif isinstance(v, (list, dict)):
+        raw = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    else:
+        raw = v if isinstance(v, str) else json.dumps(v)
+    t = _points_text(v)
+    return True, raw, (None if t is None else _float(t.replace(",", "")))
+
+
+def json_kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def combine_kinds(kinds):
+    k = {x for x in kinds if x != "null"}
+    if "number" in k and "integer" in k:
+        k.discard("integer")
+    if not k:
+        return None
+    return next(iter(k)) if len(k) == 1 else "mixed"
