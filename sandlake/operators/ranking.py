@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sandlake.sources.tables import checkpoint_root
+
 
 def top_k_rank(df: DataFrame, value: str, k: int | None, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Rows whose rank within ``by`` is at most ``k`` (all rows when ``k`` is None)."""
@@ -38,7 +40,10 @@ def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "ran
     """
     keys = list(by) if by else ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    # The distinct-value counts feed the bounds, the bucket totals and the local
+    # ranks; a reliable checkpoint computes them once for all three.
+    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     probs = [i / buckets for i in range(1, buckets)]
     bounds = (
         counts.where(F.col(value).isNotNull())
