@@ -39,6 +39,10 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Options for a syntax-only check: malformed text lands in the corrupt-record column.
+CHECK_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord="_bad")
+CHECK_SCHEMA = "struct<_bad:string>"
+
 # Non-numeric tokens the parser would accept but the object grammar does not.
 _EXTRA_NON_NUMERIC = r"[+-]INF|\+Infinity|\+NaN|-NaN"
 
@@ -72,9 +76,9 @@ def with_object(df: DataFrame, text: str, out: str = "_obj") -> DataFrame:
     d = d.withColumn(
         "_ja", F.from_json(F.concat(F.lit("["), F.col("_jm"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
     ).withColumn(
-        "_jw", F.from_json(F.concat(F.lit('{"v":'), F.col("_jm"), F.lit("}")), "map<string,string>", JSON_OPTIONS)
+        "_jw", F.from_json(F.concat(F.lit('{"v":'), F.col("_jm"), F.lit("}")), CHECK_SCHEMA, CHECK_OPTIONS)["_bad"]
     )
-    ok = (F.size(F.col("_ja")) == 1) & F.col("_jw").isNotNull() & ~bad_token
+    ok = (F.size(F.col("_ja")) == 1) & F.col("_jw").isNull() & ~bad_token
     d = d.withColumn("_je", F.when(ok, F.map_entries(F.try_element_at(F.col("_ja"), F.lit(1)))))
     return d.withColumn(out, pinned(last_entries(F.col("_je")))).drop("_jm", "_ja", "_jw", "_je")
 
@@ -129,8 +133,12 @@ def kind(raw: Column) -> Column:
 
 
 def quote(text: Column) -> Column:
-    """``text`` as a JSON string literal."""
-    return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
+    """``text`` as a JSON string literal (a one-element JSON array without its brackets).
+
+    The brackets enclose a quoted string, so trimming ``[`` and ``]`` from the
+    ends removes exactly one of each.
+    """
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def unmark_nested(raw: Column) -> Column:

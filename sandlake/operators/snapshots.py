@@ -18,9 +18,9 @@ def with_array(df: DataFrame, text: str, out: str = "_arr") -> DataFrame:
     d = d.withColumn(
         "_aw", F.from_json(F.concat(F.lit("["), F.col("_am"), F.lit("]")), "array<string>", J.JSON_OPTIONS)
     ).withColumn(
-        "_ac", F.from_json(F.concat(F.lit('{"v":'), F.col("_am"), F.lit("}")), "map<string,string>", J.JSON_OPTIONS)
+        "_ac", F.from_json(F.concat(F.lit('{"v":'), F.col("_am"), F.lit("}")), J.CHECK_SCHEMA, J.CHECK_OPTIONS)["_bad"]
     ).withColumn("_ai", F.try_element_at(F.col("_aw"), F.lit(1)))
-    ok = (F.size(F.col("_aw")) == 1) & F.col("_ai").startswith("[") & F.col("_ac").isNotNull()
+    ok = (F.size(F.col("_aw")) == 1) & F.col("_ai").startswith("[") & F.col("_ac").isNull()
     d = d.withColumn(out, F.when(ok, F.from_json(F.col("_ai"), "array<string>", J.JSON_OPTIONS)))
     return d.drop("_am", "_aw", "_ac", "_ai")
 
