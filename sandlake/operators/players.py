@@ -264,7 +264,7 @@ def player_ranking(df: DataFrame, k: int | None = 100) -> DataFrame:
 def team_ranking(df: DataFrame, k: int | None = None) -> DataFrame:
     """Teams ranked by total points (NaN first, null totals last), ranked at most ``k``."""
     teams = team_summary(df)
-    ranked = top_k_rank(teams, "total_puntos_equipo", k)
+    ranked = rank_desc(teams, "total_puntos_equipo") if k is None else top_k_rank(teams, "total_puntos_equipo", k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), TEAM, "total_puntos_equipo", "media_puntos_equipo", "numero_jugadores"
     )

@@ -251,8 +251,16 @@ def snapshot_to_team_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_array_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every element of every ranking file, absent fields kept apart from nulls."""
-    return S.json_array_scan(_snapshots(spark, root))
+    """Every element of every ranking file, absent fields kept apart from nulls.
+
+    A scan report (bodies read, bodies that are not one JSON array) is written
+    next to the run's other outputs.
+    """
+    out = new_work_dir(spark, "json_array_scan")
+    snaps = _snapshots(spark, root)
+    bad = S.invalid_bodies(snaps).select(F.count(F.lit(1))).scalar()
+    snaps.agg(F.count(F.lit(1)).alias("bodies")).select("bodies", bad.alias("not_an_array")).write.json(f"{out}/report")
+    return S.json_array_scan(snaps)
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -285,6 +293,10 @@ def discover_raw(spark: SparkSession, root: str) -> DataFrame:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     lake.write_partitioned(Z.discovered_rows(lines), f"{out}/raw_table", ["processing_date"])
     lake.register_table(spark, f"{db}.raw", f"{out}/raw_table", jobs.DISCOVERED_SCHEMA, ["processing_date"])
+    skipped = Z.skipped_lines(lines).select(F.count(F.lit(1))).scalar()
+    lines.agg(F.count(F.lit(1)).alias("lines")).select("lines", skipped.alias("skipped_lines")).write.json(
+        f"{out}/report"
+    )
     return Z.discover_columns(lines)
 
 

@@ -178,3 +178,12 @@ def test_late_rankings(spark, root):
         lag[(dt.date.fromisoformat(e[3]) - d).days].append(m.partition_key)
     got = {r.lag_days: (r.messages, r.players) for r in Q.late_rankings(spark, root).collect()}
     assert got == {k: (len(v), len(set(v))) for k, v in lag.items()}
+
+
+def test_team_name_variants(spark, root, raw):
+    groups = collections.defaultdict(collections.Counter)
+    for r in raw:
+        if r.EquipoVoleyPlaya is not None:
+            groups[_team_key(r.EquipoVoleyPlaya)][r.EquipoVoleyPlaya] += 1
+    got = {r.team_key: (list(r.variants), r.spellings, r.rows) for r in Q.team_name_variants(spark, root).collect()}
+    assert got == {k: (sorted(v), len(v), sum(v.values())) for k, v in groups.items()}
