@@ -196,9 +196,11 @@ def quote_literal(name: str) -> str:
 
 def with_field(df: DataFrame, obj: str, name: str, prefix: str) -> DataFrame:
     """Add ``<prefix>_has``, ``<prefix>_raw``, ``<prefix>_kind`` and ``<prefix>_text`` for key ``name``."""
-    d = df.withColumn(f"{prefix}_raw", get_raw(F.col(obj), name)).withColumn(
-        f"{prefix}_has", has_key(F.col(obj), name)
-    )
+    entry = F.try_element_at(F.filter(F.col(obj), lambda e: e["key"] == F.lit(marked_key(name))), F.lit(-1))
+    d = df.withColumn(f"{prefix}_entry", entry)
+    d = d.withColumn(f"{prefix}_raw", F.col(f"{prefix}_entry")["value"]).withColumn(
+        f"{prefix}_has", F.col(f"{prefix}_entry").isNotNull() & F.col(obj).isNotNull()
+    ).drop(f"{prefix}_entry")
     raw = F.col(f"{prefix}_raw")
     return d.withColumn(f"{prefix}_kind", kind(raw)).withColumn(f"{prefix}_text", value_text(raw))
 
