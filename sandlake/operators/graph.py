@@ -1,7 +1,9 @@
 """Connected components of the team-transfer graph, as iterated DataFrame joins.
 
-Each round, every team takes the least label among itself and its
-neighbours (min-label propagation); rounds repeat until no label changes.
+Each round, every team takes the least label among itself, its neighbours
+and its current label's own label (min-label propagation with pointer
+jumping, so labels travel along long chains in far fewer rounds than the
+chain's length); rounds repeat until no label changes.
 The edge list is deduplicated and symmetric, the label table holds one row
 per team, and lineage is cut with a reliable checkpoint every few rounds so
 long chains neither grow the plan nor lose work when an executor is lost.
@@ -25,8 +27,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
     labels = labels.checkpoint()
     for i in range(max_rounds):
         via = sym.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_nl"))
-        new = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        new = (
+            labels.join(via.withColumnRenamed("a", "node"), "node", "left")
+            .join(hop, "label", "left")
+            .select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label")),
+                        F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+            )
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
         changed = (

@@ -159,3 +159,13 @@ def test_rank_ties_nan_first_nulls_last(spark):
     top = {r.IdPersona: r.rank for r in top_k_rank(df, "points", 4).collect()}
     assert top == {"b": 1, "f": 2, "e": 3, "a": 4, "c": 4}
     assert df.where(F.col("points") > 100).count() == 2
+
+
+def test_components_on_a_long_chain_and_a_cycle(spark):
+    from sandlake.operators.graph import connected_components
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
+    cycle = [("x1", "x2"), ("x2", "x3"), ("x3", "x1"), ("x3", "x3")]
+    edges = spark.createDataFrame(chain + cycle, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(spark, edges).collect()}
+    assert got == {**{f"n{i:03d}": "n000" for i in range(61)}, "x1": "x1", "x2": "x1", "x3": "x1"}
