@@ -19,6 +19,8 @@ characters and leading zeros are rejected; bare ``NaN``, ``Infinity`` and
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,12 +135,16 @@ def kind(raw: Column) -> Column:
 
 
 def quote(text: Column) -> Column:
-    """``text`` as a JSON string literal (a one-element JSON array without its brackets).
+    """``text`` as a JSON string literal.
 
-    The brackets enclose a quoted string, so trimming ``[`` and ``]`` from the
-    ends removes exactly one of each.
+    Text without quotes, backslashes or control characters needs no escaping
+    and is wrapped in quotes directly; other text is serialised as a
+    one-element JSON array whose brackets are trimmed (they enclose a quoted
+    string, so exactly one of each is removed).
     """
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    plain = F.concat(F.lit('"'), text, F.lit('"'))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(plain)
 
 
 def unmark_nested(raw: Column) -> Column:
@@ -189,8 +195,6 @@ def render_object(obj: Column, drop: list[str], extra: list[tuple[str, Column]])
 
 def quote_literal(name: str) -> str:
     """A Python string as a JSON string literal (for fixed key names)."""
-    import json
-
     return json.dumps(name, ensure_ascii=False)
 
 

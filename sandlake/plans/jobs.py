@@ -126,7 +126,6 @@ def full_refresh(spark: SparkSession, raw_lines: DataFrame, root: str, database:
     results: list[StageResult] = []
     raw_path, tier_path, team_path = f"{root}/raw_table", f"{root}/tiers", f"{root}/teams"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    discovered = None
     try:
         discovered = Z.discovered_rows(raw_lines)
         lake.write_partitioned(discovered, raw_path, ["processing_date"])
@@ -139,7 +138,7 @@ def full_refresh(spark: SparkSession, raw_lines: DataFrame, root: str, database:
     if results[0].status == "SUCCEEDED":
         try:
             tier_job(spark, database, "raw", tier_path)
-            results.append(StageResult("tier", "SUCCEEDED", read_tier_like(spark, tier_path).count()))
+            results.append(StageResult("tier", "SUCCEEDED", spark.read.parquet(tier_path).count()))
             tier_ok = True
         except Exception:
             results.append(StageResult("tier", "FAILED", 0))
@@ -169,6 +168,3 @@ def full_refresh(spark: SparkSession, raw_lines: DataFrame, root: str, database:
         [(r.stage, r.status, r.rows) for r in results], "stage string, status string, rows bigint"
     )
 
-
-def read_tier_like(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

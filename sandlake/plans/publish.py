@@ -17,7 +17,6 @@ from sandlake.operators import records as R
 from sandlake.operators import snapshots as S
 from sandlake.plans import jobs
 from sandlake.sources import lake
-from sandlake.streaming.ingest import read_raw_zone
 
 LANDING_SCHEMA = (
     "record_id string, partition_key string, data string, arrival_ts timestamp, snapshot_id bigint, position int"
