@@ -31,6 +31,11 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "ranking_messages"))
 
 
+def _message_table(spark: SparkSession, root: str) -> DataFrame:
+    """The message table as stored, for queries that do not decode payloads."""
+    return read_table(spark, root, "ranking_messages")
+
+
 def _message_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     return spread(stream_table(spark, root, "ranking_messages", R.MESSAGE_SCHEMA, **options))
 
@@ -165,17 +170,17 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Messages delivered more than once."""
-    return M.duplicate_deliveries(_messages(spark, root))
+    return M.duplicate_deliveries(_message_table(spark, root))
 
 
 def hot_partition_keys(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Stream keys carrying the most messages."""
-    return M.hot_partition_keys(_messages(spark, root), k)
+    return M.hot_partition_keys(_message_table(spark, root), k)
 
 
 def approx_heavy_partition_keys(spark: SparkSession, root: str) -> DataFrame:
     """Stream keys with at least one percent of messages, from bounded summaries."""
-    return M.approx_heavy_partition_keys(_messages(spark, root))
+    return M.approx_heavy_partition_keys(_message_table(spark, root))
 
 
 def late_rankings(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +196,7 @@ def payload_field_report(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Messages and characters per UTC minute, from the stream (nothing dropped for lateness)."""
     out = new_work_dir(spark, "arrivals_per_minute")
-    src = _message_stream(spark, root)
+    src = stream_table(spark, root, "ranking_messages", R.MESSAGE_SCHEMA)
     ST.run_to_end(ST.start_arrival_partials(src, f"{out}/partials", f"{out}/_checkpoint"))
     return ST.read_arrivals(spark, f"{out}/partials")
 
