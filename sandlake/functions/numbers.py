@@ -45,10 +45,13 @@ def parse_float_text(text: Column) -> Column:
     """Double value of ``text`` under the float-literal grammar, else null.
 
     The grammar guard admits only forms the double cast reads the same way
-    (``nan``, ``inf`` and ``infinity`` with any case and sign included).
+    (``inf`` and ``infinity`` with any case and sign included); a signed
+    ``nan``, which the cast does not read, is NaN as well.
     """
     core = F.regexp_replace(_strip_ws(text), "_", "")
-    return F.when(text.rlike(FLOAT_LITERAL), core.try_cast("double"))
+    signed_nan = F.lower(core).isin("+nan", "-nan")
+    value = F.when(signed_nan, F.lit(float("nan"))).otherwise(core.try_cast("double"))
+    return F.when(text.rlike(FLOAT_LITERAL), value)
 
 
 def normalize_points_text(text: Column) -> Column:
