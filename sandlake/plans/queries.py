@@ -393,10 +393,14 @@ def tier_counts_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def players_in_tier(spark: SparkSession, root: str, tier: str = "Platino", day: str | None = None) -> DataFrame:
-    """Rows of one tier on one day, read from the tier table with partition pruning on the tier."""
+    """Rows of one tier on one day, reading only that tier's and that day's partition folders.
+
+    The tier table is laid out by tier and then by processing day, so both
+    filters prune folders; the default day is the latest day present.
+    """
     out = new_work_dir(spark, "players_in_tier")
     raw = _players(spark, root)
-    lake.write_partitioned(P.with_tier(raw), f"{out}/tiers", [P.TIER])
+    lake.write_partitioned(P.with_tier(raw), f"{out}/tiers", [P.TIER, P.DAY])
     t = jobs.read_tier_table(spark, f"{out}/tiers")
     wanted_day = F.lit(day) if day is not None else t.select(F.max(P.DAY)).scalar()
     return t.where((F.col(P.TIER) == tier) & (F.col(P.DAY) == wanted_day)).select(P.ID, P.NAME, P.TEAM, P.POINTS, P.DAY)
