@@ -22,7 +22,7 @@ from sandlake.operators import snapshots as S
 from sandlake.plans import jobs
 from sandlake.sources import lake
 from sandlake.sources.tables import (
-    RAW_PLAYERS_SCHEMA, new_work_dir, read_table, spread, stream_table,
+    RAW_PLAYERS_SCHEMA, needs_spread, new_work_dir, read_table, spread, stream_table,
 )
 from sandlake.streaming import ingest as ST
 
@@ -37,7 +37,8 @@ def _message_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, root: str, **options) -> DataFrame:
-    return spread(stream_table(spark, root, "ranking_messages", R.MESSAGE_SCHEMA, **options))
+    small = needs_spread(_message_table(spark, root))
+    return spread(stream_table(spark, root, "ranking_messages", R.MESSAGE_SCHEMA, **options), force=small)
 
 
 def _players(spark: SparkSession, root: str) -> DataFrame:

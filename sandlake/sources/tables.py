@@ -31,17 +31,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def needs_spread(df: DataFrame) -> bool:
+    """True when a batch scan yields fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, force: bool | None = None) -> DataFrame:
     """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
 
     Per-record decoding is CPU-bound; a small table stored as one row group
     would otherwise be decoded by a single task.  Large inputs already have
     at least as many splits as cores and are left as they are (no shuffle).
+    A streaming frame has no splits to count, so the caller decides with
+    ``force`` (for instance from :func:`needs_spread` on the same table read
+    in batch).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(cores)
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    wanted = force if force is not None else (False if df.isStreaming else needs_spread(df))
+    return df.repartition(cores) if wanted else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
