@@ -219,6 +219,12 @@ def rank_movers(df: DataFrame, day_before: str | None = None, day_after: str | N
     return b.join(a, ID).withColumn("movement", (F.col("rank_before") - F.col("rank_after")).cast("int"))
 
 
+def rank_history(df: DataFrame) -> DataFrame:
+    """Each player's rank on every day they appear, by the day's greatest points (NaN first, null last)."""
+    d = day_points(df)
+    return rank_desc(d, "points", by=[DAY]).select(ID, DAY, "points", "rank")
+
+
 # --- current standings ------------------------------------------------------------------------
 
 def current_team_summary(df: DataFrame) -> DataFrame:

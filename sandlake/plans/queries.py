@@ -441,6 +441,11 @@ def points_history_changes(spark: SparkSession, root: str) -> DataFrame:
     return P.points_history_changes(_players(spark, root))
 
 
+def player_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's national rank on every processing day they appear, from the day's best points."""
+    return P.rank_history(_players(spark, root))
+
+
 def rank_movers(spark: SparkSession, root: str) -> DataFrame:
     return P.rank_movers(_players(spark, root))
 

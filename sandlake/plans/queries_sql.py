@@ -211,3 +211,10 @@ SELECT date_trunc('minute', arrival_ts) AS window_start, count(*) AS messages,
        CAST(sum(coalesce(length(data), 0)) AS BIGINT) AS bytes
 FROM ranking_messages GROUP BY 1
 """
+
+PLAYER_RANK_HISTORY_SQL = f"""
+WITH d AS ({DAY_POINTS})
+SELECT IdPersona, processing_date, points,
+       CAST(rank() OVER (PARTITION BY processing_date ORDER BY points DESC NULLS LAST) AS INTEGER) AS rank
+FROM d
+"""

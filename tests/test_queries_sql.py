@@ -31,6 +31,7 @@ CASES = {
     "top_players_per_team": (Q.top_players_per_team, S.TOP_PLAYERS_PER_TEAM_SQL, ()),
     "top_players_per_tier": (Q.top_players_per_tier, S.TOP_PLAYERS_PER_TIER_SQL, ()),
     "rank_movers": (Q.rank_movers, S.RANK_MOVERS_SQL, ()),
+    "player_rank_history": (Q.player_rank_history, S.PLAYER_RANK_HISTORY_SQL, ()),
     "tier_job": (Q.tier_job, S.TIER_TABLE_SQL, ()),
     "raw_table_scan": (Q.raw_table_scan, S.RAW_TABLE_SCAN_SQL, ()),
     "tier_counts_sql": (Q.tier_counts_sql, S.TIER_COUNTS_SQL, ()),
