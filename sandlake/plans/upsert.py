@@ -24,13 +24,24 @@ def merge_days(spark: SparkSession, state_path: str, version: int, candidates: D
     return version + 1
 
 
-def upsert_by_day(spark: SparkSession, raw: DataFrame, state_path: str, batches: int = 2) -> DataFrame:
-    """Merge all days of ``raw`` in day order, in ``batches`` consecutive day ranges, then the last range again."""
+def upsert_by_day(spark: SparkSession, raw: DataFrame, state_path: str) -> DataFrame:
+    """Merge all days of ``raw`` in day order: the earlier half of the day range, then the later
+    half, then the later half again (a repeated merge changes nothing).
+
+    The split day is the midpoint of the day range, computed as a scalar
+    subquery, so planning the batches collects nothing to the driver.  Days
+    compare as ``YYYY-MM-DD`` text, and every row falls in exactly one half.
+    """
     candidates = P.current_from_days(raw)
-    days = sorted(r[0] for r in candidates.select("latest_date").distinct().collect())
-    step = max(1, -(-len(days) // batches))
-    ranges = [days[i:i + step] for i in range(0, len(days), step)] or [[]]
+    day = F.try_to_date(F.col("latest_date"), F.lit("yyyy-MM-dd"))
+    bounds = candidates.select(F.min(day).alias("lo"), F.max(day).alias("hi"))
+    cut = bounds.select(
+        F.date_add(F.col("lo"), (F.datediff(F.col("hi"), F.col("lo")) / 2).cast("int")).cast("string")
+    ).scalar()
+    in_early = F.coalesce(F.col("latest_date") <= cut, F.lit(True))
+    early = candidates.where(in_early)
+    late = candidates.where(~in_early)
     version = 0
-    for day_range in ranges + ranges[-1:]:
-        version = merge_days(spark, state_path, version, candidates.where(F.col("latest_date").isin(day_range)))
+    for batch in (early, late, late):
+        version = merge_days(spark, state_path, version, batch)
     return spark.read.schema(STATE_SCHEMA).parquet(f"{state_path}/version={version}")
