@@ -33,7 +33,7 @@ def upsert_by_day(spark: SparkSession, raw: DataFrame, state_path: str) -> DataF
     compare as ``YYYY-MM-DD`` text, and every row falls in exactly one half.
     """
     candidates = P.current_from_days(raw)
-    day = F.try_to_date(F.col("latest_date"), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.col("latest_date"), "yyyy-MM-dd")
     bounds = candidates.select(F.min(day).alias("lo"), F.max(day).alias("hi"))
     cut = bounds.select(
         F.date_add(F.col("lo"), (F.datediff(F.col("hi"), F.col("lo")) / 2).cast("int")).cast("string")
