@@ -20,3 +20,18 @@ def test_cli_tier_and_team(spark, data_root):
     assert sum(r.numero_jugadores for r in jobs.read_team_table(spark, f"{out}/teams").collect()) == n
     cli.main(["tier", "--database", db, "--table-name", "raw", "--output-path", f"{out}/tiers"])
     assert jobs.read_tier_table(spark, f"{out}/tiers").count() == n
+
+
+def test_tier_table_layout(spark, data_root):
+    import os
+
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    spark.sql(f"CREATE TABLE {db}.raw USING parquet LOCATION '{data_root}/sf0.001/raw_players.parquet'")
+    out = new_work_dir(spark, "cli_layout")
+    jobs.tier_job(spark, db, "raw", f"{out}/tiers")
+    local = out.replace("file:", "")
+    folders = sorted(d for d in os.listdir(f"{local}/tiers") if not d.startswith(("_", ".")))
+    assert folders and all(d.startswith("Categoria=") for d in folders)
+    files = [f for d in folders for f in os.listdir(f"{local}/tiers/{d}") if f.endswith(".parquet")]
+    assert files and all(".snappy." in f for f in files)

@@ -208,3 +208,10 @@ def test_streaming_error_counts(spark, odd, messages, expected):
     got = {(r.hour_start.replace(tzinfo=None), r.error_type): (r.failed, r.share)
            for r in Q.streaming_error_counts(spark, odd).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(per)
+
+
+def test_buffered_delivery_accounts_for_every_message(spark, odd, expected):
+    batches = Q.buffered_delivery(spark, odd).collect()
+    assert sum(b.records for b in batches) == len(expected)
+    assert sum(b.ok for b in batches) == sum(1 for e in expected if e[1] == "Ok")
+    assert all(b.records >= b.ok for b in batches)
