@@ -1,12 +1,12 @@
-"""Connected components of the team-transfer graph, as iterated DataFrame joins.
-
-Each round, every team takes the least label among itself, its neighbours
-and its current label's own label (min-label propagation with pointer
-jumping, so labels travel along long chains in far fewer rounds than the
-chain's length); rounds repeat until no label changes.
-The edge list is deduplicated and symmetric, the label table holds one row
-per team, and lineage is cut with a reliable checkpoint every few rounds so
-long chains neither grow the plan nor lose work when an executor is lost.
+"""Connected components of a graph, as iterated DataFrame joins.
+
+Each round, every node takes the least label among itself, its neighbours and
+its current label's own label (min-label propagation with pointer jumping, so
+labels travel along long chains in far fewer rounds than the chain's length);
+rounds repeat until no label changes.  The edge list is deduplicated and
+symmetric, the label table holds one row per node, and every round ends in a
+reliable checkpoint, so neither long chains nor a lost executor make Spark
+repeat earlier rounds.
 """
 
 from __future__ import annotations
@@ -17,36 +17,21 @@ from pyspark.sql import functions as F
 from sandlake.sources.tables import checkpoint_root
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where the component is the least node of its connected component."""
     checkpoint_root(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for i in range(max_rounds):
-        via = sym.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_nl"))
+    labels = labels.withColumn("moved", F.lit(True)).checkpoint()
+    while labels.where("moved").limit(1).count():
+        via = sym.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("label").alias("_near"))
         hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
-        new = (
-            labels.join(via.withColumnRenamed("a", "node"), "node", "left")
-            .join(hop, "label", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label")),
-                        F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
-            )
-        )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        )
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        least = F.least(F.col("label"), F.coalesce("_near", "label"), F.coalesce("_jump", "label"))
+        labels = labels.join(via, "node", "left").join(hop, "label", "left").select(
+            "node", least.alias("label"), (least != F.col("label")).alias("moved")).checkpoint()
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def team_clusters(spark: SparkSession, transfers: DataFrame) -> DataFrame:
