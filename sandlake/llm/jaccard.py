@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandlake.llm.texts import BASE, gram_hashes, with_text_columns, written
+from sandlake.llm.texts import BASE, for_join, gram_hashes, with_text_columns, written
 from sandlake.operators.graph import connected_components
 
 #: 40 bands of 4 least hashes: two sets of similarity 0.75 miss each other in all of them once in four
@@ -41,6 +41,15 @@ def gram_set(text: str | None, n: int = 5) -> np.ndarray:
     return np.unique(gram_hashes(ids, min(n, len(ids)))) if len(ids) else np.zeros(0, dtype=np.uint64)
 
 
+def short_grams(text: str | None, n: int = 5) -> bytes:
+    """The set for comparison within a group, as sorted 32-bit numbers.
+
+    Two different grams of a pair of ordinary texts share one in about 10,000 pairs, which moves their similarity by
+    one gram.
+    """
+    return np.unique((gram_set(text, n) >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
 def band_keys(grams: np.ndarray) -> list[int]:
     """One key per band, equal for two sets if their least hashes under the band's orders agree."""
     least = np.full(len(SEEDS), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -67,7 +76,7 @@ class SetTree:
 
     def __init__(self, percent: int):
         self.percent, self.sets, self.parent = percent, [], []
-        self.root = Node(np.zeros(0, dtype=np.uint64), {}, [], 1 << 62, 0, None)
+        self.root = Node(np.zeros(0, dtype=np.uint32), {}, [], 1 << 62, 0, None)
 
     def find(self, i: int) -> int:
         while self.parent[i] != i:
@@ -162,7 +171,7 @@ def join_blocks(rows: Iterator[tuple[int, int, int, bytes]], percent: int) -> It
                 yield from links(ids, tree)
             block, ids, tree, first = key, [], SetTree(percent), {}
         ids.append(name)
-        own = tree.add(np.frombuffer(grams, dtype=np.uint64), first.get(known))
+        own = tree.add(np.frombuffer(grams, dtype=np.uint32), first.get(known))
         first.setdefault(known, own)
     if len(ids) > 1:
         yield from links(ids, tree)
@@ -175,7 +184,7 @@ def link_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         found = list(join_blocks(rows, percent))
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], type=pa.int64()) for i in (0, 1)], ["src", "dst"])
 
-    return members.join(sets, "name").select("block", "name", "class", "grams").repartition("block") \
+    return sets.join(for_join(written(members, "blocks")), "name").select("block", "name", "class", "grams").repartition("block") \
         .sortWithinPartitions("block", "name").mapInArrow(run, "src long, dst long")
 
 
@@ -204,10 +213,10 @@ def similar_classes(docs: DataFrame, percent: int = 75, n: int = 5, text: str =
     groups = filed.groupBy("band", "key").agg(
         F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("name").cast("decimal(20,0)")).alias("who")).where("members > 1") \
         .groupBy("members", "who").agg(F.min(F.struct("band", "key")).alias("at")).select("at.band", "at.key", "members")
-    filed = written(filed.join(groups, ["band", "key"]), "groups")
+    filed = written(filed.join(for_join(written(groups, "groups")), ["band", "key"]), "members")
 
-    wanted = filed.select(F.col("name").alias("doc_id")).distinct()
-    grams = with_text_columns(docs.join(wanted, "doc_id"), lambda texts: [[gram_set(t, n).tobytes() for t in texts]],
+    wanted = written(filed.select(F.col("name").alias("doc_id")).distinct(), "wanted")
+    grams = with_text_columns(docs.join(for_join(wanted), "doc_id"), lambda texts: [[short_grams(t, n) for t in texts]],
                               "grams binary", ["doc_id"], text)
     sets = written(grams.withColumnRenamed("doc_id", "name"), "grams")
 

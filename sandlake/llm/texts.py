@@ -83,3 +83,11 @@ def written(df: DataFrame, job: str, spark: SparkSession | None = None) -> DataF
     path = new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def for_join(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """A written table of a few fixed-size columns, to be broadcast if it has at most ``rows`` rows.
+
+    The other side of the join then stays where it is; beyond that size both sides are shuffled.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
