@@ -38,6 +38,7 @@ JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "maxNumLen": "2147483647",
     "mode": "PERMISSIVE",
 }
 

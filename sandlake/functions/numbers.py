@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 # the information separators and the Unicode space characters.
 _WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Possessive, so that a long run of digits neither recurses nor is tried again in parts.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 
 # Float literal: sign, digits (underscores only between digits), fraction,
 # exponent; or nan / inf / infinity in any case.
@@ -34,7 +35,7 @@ FLOAT_LITERAL = (
 )
 
 # Plain decimal literal or signed NaN / Infinity, after trimming white space.
-DECIMAL_LITERAL = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity))\s*$"
+DECIMAL_LITERAL = r"^\s*(?:[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|[+-]?(?:NaN|Infinity))\s*$"
 
 
 def _strip_ws(text: Column) -> Column:

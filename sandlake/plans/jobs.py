@@ -6,6 +6,7 @@ replacing what a previous run of the same job wrote at that path.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,9 @@ def write_zones(tagged: DataFrame, raw_path: str, errors_path: str, mode: str) -
     lake.write_partitioned(bad, errors_path, ["error_type"], mode=mode, fmt="json")
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class StageResult:
     stage: str
@@ -133,22 +137,26 @@ def full_refresh(spark: SparkSession, raw_lines: DataFrame, root: str, database:
         n = spark.table(f"{database}.raw").count()
         results.append(StageResult("discover", "SUCCEEDED", n))
     except Exception:
+        LOG.exception("Stage discover failed")
         results.append(StageResult("discover", "FAILED", 0))
     tier_ok = False
     if results[0].status == "SUCCEEDED":
         try:
             tier_job(spark, database, "raw", tier_path)
-            results.append(StageResult("tier", "SUCCEEDED", spark.read.parquet(tier_path).count()))
+            results.append(StageResult("tier", "SUCCEEDED", spark.read.schema(
+                DISCOVERED_SCHEMA + ", Categoria string").parquet(tier_path).count()))
             tier_ok = True
         except Exception:
+            LOG.exception("Stage tier failed")
             results.append(StageResult("tier", "FAILED", 0))
     else:
         results.append(StageResult("tier", "SKIPPED", 0))
     if tier_ok:
         try:
             team_job(spark, database, "raw", team_path)
-            results.append(StageResult("team", "SUCCEEDED", spark.read.parquet(team_path).count()))
+            results.append(StageResult("team", "SUCCEEDED", spark.read.schema(TEAM_TABLE_SCHEMA).parquet(team_path).count()))
         except Exception:
+            LOG.exception("Stage team failed")
             results.append(StageResult("team", "FAILED", 0))
     else:
         results.append(StageResult("team", "SKIPPED", 0))
@@ -163,6 +171,7 @@ def full_refresh(spark: SparkSession, raw_lines: DataFrame, root: str, database:
             registered += 1
         results.append(StageResult("register", "SUCCEEDED" if registered == 2 else "FAILED", registered))
     except Exception:
+        LOG.exception("Stage register failed")
         results.append(StageResult("register", "FAILED", registered))
     return spark.createDataFrame(
         [(r.stage, r.status, r.rows) for r in results], "stage string, status string, rows bigint"

@@ -141,11 +141,11 @@ def buffered_delivery(spark: SparkSession, root: str) -> DataFrame:
     src = (
         spark.readStream.schema(R.MESSAGE_SCHEMA).option("basePath", root)
         .option("maxBytesPerTrigger", str(64 * 1024 * 1024))
-        .parquet(f"{root.rstrip('/')}/ranking_messages.parquet*")
+        .parquet(f"{root.rstrip('/')}/{{ranking_messages.parquet}}")
     )
     ST.run_to_end(ST.start_ingest(src, out, f"{out}/_checkpoint"))
     d = ST.read_deliveries(spark, out)
-    return d.groupBy("batch").agg(
+    return d.groupBy(F.substring_index("batch", "-", -1).cast("long").alias("batch")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("result") == R.OK).alias("ok"),
         F.sum(F.length("payload")).cast("long").alias("payload_chars"),

@@ -56,7 +56,8 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_fil
     reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(root, name) + "*")
+    # A pattern with a single choice: a stream reads a lone file only through a pattern.
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}.parquet}}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

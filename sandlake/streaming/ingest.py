@@ -7,8 +7,9 @@ outputs from it (the batch is tagged once and persisted for the writes):
 ``raw/processing_date=<day>/batch=<id>/``      good payloads as JSON lines
 ``errors/error_type=<type>/batch=<id>/``       failed records with original data
 
-Each write replaces only the folders of its own batch id (dynamic partition
-overwrite), so a micro-batch replayed after a failure rewrites the same
+A batch is named by the query's id, which lives in its checkpoint, and its number
+there, so several sources can feed one root.  Each write replaces only the
+folders of its own batch (dynamic partition overwrite), so a micro-batch replayed after a failure rewrites the same
 files instead of adding copies, and earlier batches are never touched.
 Progress lives in the query checkpoint, so a restart resumes where the last
 committed batch ended and a run with no new input writes nothing.
@@ -16,6 +17,8 @@ committed batch ended and a run with no new input writes nothing.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +31,10 @@ from sandlake.operators.rawzone import with_string_field
 
 DELIVERIES_SCHEMA = (
     "record_id string, result string, error_type string, processing_date string, payload string, "
-    "data string, arrival_ts timestamp, partition_key string, batch long"
+    "data string, arrival_ts timestamp, partition_key string, batch string"
 )
-RAW_ZONE_SCHEMA = "value string, processing_date string, batch long"
-ERRORS_SCHEMA = "record_id string, data string, arrival_day string, error_type string, batch long"
+RAW_ZONE_SCHEMA = "value string, processing_date string, batch string"
+ERRORS_SCHEMA = "record_id string, data string, arrival_day string, error_type string, batch string"
 
 
 def zone_paths(root: str) -> dict[str, str]:
@@ -48,10 +51,10 @@ def _write_batch(df: DataFrame, path: str, keys: list[str], fmt: str) -> None:
     )
 
 
-def write_ingest_batch(tagged: DataFrame, batch_id: int, root: str) -> None:
+def write_ingest_batch(tagged: DataFrame, batch: str, root: str) -> None:
     """Write one tagged micro-batch to the three zones, replacing only this batch's folders."""
     paths = zone_paths(root)
-    t = tagged.withColumn("batch", F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
+    t = tagged.withColumn("batch", F.lit(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_batch(
             t.select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key", "batch"), paths["deliveries"], ["batch"], "parquet"
@@ -75,7 +78,7 @@ def tagged_stream(messages: DataFrame, dedup: bool = False) -> DataFrame:
     """
     src = messages.select("record_id", "partition_key", "data", "arrival_ts")
     if dedup:
-        row = F.to_json(F.struct("record_id", "partition_key", "data", F.col("arrival_ts").cast("string")))
+        row = F.to_json(F.struct("record_id", "partition_key", "data", F.unix_micros("arrival_ts").alias("arrival")))
         src = (
             src.withColumn("_h1", F.xxhash64(row)).withColumn("_h2", F.hash(row))
             .dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
@@ -87,12 +90,17 @@ def start_ingest(messages: DataFrame, root: str, checkpoint: str, trigger: dict
                  dedup: bool = False) -> StreamingQuery:
     """Start the ingest query over a streaming message DataFrame."""
     tagged = tagged_stream(messages, dedup=dedup)
-    writer = (
-        tagged.writeStream.foreachBatch(lambda df, bid: write_ingest_batch(df, bid, root))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    query_id, known = [], threading.Event()
+
+    def write(df: DataFrame, number: int) -> None:
+        known.wait()
+        write_ingest_batch(df, f"{query_id[0]}-{number}", root)
+
+    writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    query_id.append(query.id)
+    known.set()
+    return query
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -169,3 +169,42 @@ def test_components_on_a_long_chain_and_a_cycle(spark):
     edges = spark.createDataFrame(chain + cycle, "src string, dst string")
     got = {r.node: r.component for r in connected_components(spark, edges).collect()}
     assert got == {**{f"n{i:03d}": "n000" for i in range(61)}, "x1": "x1", "x2": "x1", "x3": "x1"}
+
+
+def test_very_long_numbers_end_and_keep_their_meaning(spark):
+    from pyspark.sql import functions as F
+
+    from sandlake.functions import jsontext as J
+    from sandlake.functions import numbers as N
+
+    long = "7" * 100_000  # made-up record values, far longer than any real one
+    texts = [long, "_".join(["7"] * 50_000), long + "x"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", N.parse_float_text(F.col("t")).alias("f"), N.parse_decimal_text(F.col("t")).alias("d"))
+    got = {r["i"]: (r["f"], r["d"]) for r in rows.collect()}
+    assert got == {0: (float("inf"), float("inf")), 1: (float("inf"), None), 2: (None, None)}
+    record = spark.createDataFrame([('{"Puntos": ' + "7" * 1500 + "}",)], "t string")
+    assert J.with_object(record, "t").where("_obj is not null").count() == 1
+
+
+def test_sibling_table_with_a_longer_name_is_not_streamed(spark, tmp_path):
+    from sandlake.sources.tables import stream_table
+
+    spark.range(3).write.parquet(f"{tmp_path}/t.parquet")
+    spark.range(5).write.parquet(f"{tmp_path}/t.parquet_old")
+    query = stream_table(spark, str(tmp_path), "t", "id long").writeStream.format("memory").queryName("sibling").trigger(
+        availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("sibling").count() == 3
+
+
+def test_two_sources_can_feed_one_root(spark, tmp_path):
+    from sandlake.streaming import ingest as ST
+
+    schema = "record_id string, partition_key string, data string, arrival_ts timestamp"
+    for name in ("a", "b"):
+        spark.sql(f"select '{name}' record_id, 'k' partition_key, 'e30=' data, timestamp'2026-03-02' arrival_ts").write.parquet(
+            f"{tmp_path}/{name}")
+        source = spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}")
+        ST.run_to_end(ST.start_ingest(source, f"{tmp_path}/out", f"{tmp_path}/checkpoint_{name}"))
+    assert {r["record_id"] for r in ST.read_deliveries(spark, f"{tmp_path}/out").collect()} == {"a", "b"}
