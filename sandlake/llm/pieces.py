@@ -23,7 +23,7 @@ from sandlake.llm.texts import with_text_columns
 GAP = "▁"
 LETTER = re.compile(r"[^\W\d_]")
 #: Words, and checked pairs of pieces, remembered per Python worker before the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class PieceEncoder:
@@ -178,4 +178,4 @@ def encode_pieces(docs: DataFrame, model_file: str, keep=None, text: str = "text
         return [*columns, found] if ids else columns
 
     return with_text_columns(docs, make, "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-                             + ", ids array<bigint>" * ids, keep, text)
+                             + ", ids array<int>" * ids, keep, text)

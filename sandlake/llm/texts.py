@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 from sandlake.sources.tables import new_work_dir
 
 ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
-         "boolean": pa.bool_(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
+         "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
          "array<string>": pa.list_(pa.string())}
 
+#: Texts that are Python objects at one time, however many rows an Arrow batch has.
+AT_ONCE = 256
 #: Odd multipliers that spread the bits of a hash.
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -46,10 +48,12 @@ def with_text_columns(df: DataFrame, make: Callable[[list], Sequence], columns:
     names = kept + new.names
 
     def run(batches):
-        for batch in batches:
-            made = make(batch.column(len(kept)).to_pylist())
-            arrays = [pa.array(values, type=kind) for values, kind in zip(made, types)]
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + arrays, names=names)
+        for whole in batches:
+            for at in range(0, whole.num_rows, AT_ONCE):
+                batch = whole.slice(at, AT_ONCE)
+                made = make(batch.column(len(kept)).to_pylist())
+                arrays = [pa.array(values, type=kind) for values, kind in zip(made, types)]
+                yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + arrays, names=names)
 
     return source.mapInArrow(run, T.StructType(source.schema.fields[:len(kept)] + new.fields))
 

@@ -8,7 +8,8 @@ yet the sentence scores then show where the offence lies.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from sys import intern
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,8 +21,13 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that get weights of their own, for inflected and compound words.
 STEMS = range(3, 9)
 THRESHOLD = 0.3
+SLOTS = 1 << 22
 #: Words remembered per Python worker before the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+
+
+def slot(feature: str) -> int:
+    return crc32(feature.encode("utf-8")) % SLOTS
 
 
 def features(word: str) -> list[str]:
@@ -73,16 +79,17 @@ def fit(texts: list, labels: list, vocabulary: int = 1000, steps: int = 300, rid
     y = np.array(labels, dtype=float)
     if not len(y) or y.min() == y.max():
         return SentenceModel({}, 0.0 if len(y) and y.max() == 1 else -20.0)
-    docs = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(t or "")] for t in texts]
-    seen = [Counter(), Counter()]
+    docs = [[{intern(w) for w in WORD.findall(s.lower())} for s in SENTENCE.findall(t or "")] for t in texts]
+    # Features are counted in slots by their hash, so that the many rare ones take no memory of their own.
+    counts = np.zeros((2, SLOTS), dtype=np.float32)
     for sentences, label in zip(docs, y.astype(int)):
-        seen[label].update({f for w in set().union(*sentences) for f in features(w)})
-    sizes = np.array([(y == 0).sum(), (y == 1).sum()])
-    names = sorted(f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= 5)
-    counts = np.array([[seen[0][f], seen[1][f]] for f in names], dtype=float).reshape(-1, 2)
-    share = counts.sum(axis=1) / len(y)
-    evidence = (counts[:, 1] / sizes[1] - counts[:, 0] / sizes[0]) ** 2 / np.maximum(share * (1 - share), 1e-9)
-    place = {names[i]: k for k, i in enumerate(np.argsort(-evidence, kind="stable")[:vocabulary])}
+        counts[label, list({slot(f) for w in set().union(*sentences) for f in features(w)})] += 1
+    share = counts.sum(axis=0) / len(y)
+    apart = counts[1] / (y == 1).sum() - counts[0] / (y == 0).sum()
+    evidence = np.where(share * len(y) >= 5, apart ** 2 / np.maximum(share * (1 - share), 1e-9), 0)
+    chosen = set(np.argsort(-evidence, kind="stable")[:vocabulary].tolist())
+    names = {f for w in set().union(*(s for d in docs for s in d)) for f in features(w) if slot(f) in chosen}
+    place = {f: k for k, f in enumerate(sorted(names))}
 
     of_doc, of_sentence, hits = [], [], []
     for d, sentences in enumerate(docs):
