@@ -8,7 +8,7 @@ yet the sentence scores then show where the offence lies.
 from __future__ import annotations
 
 import re
-from sys import intern
+from array import array
 from zlib import crc32
 
 import numpy as np
@@ -79,26 +79,45 @@ def fit(texts: list, labels: list, vocabulary: int = 1000, steps: int = 300, rid
     y = np.array(labels, dtype=float)
     if not len(y) or y.min() == y.max():
         return SentenceModel({}, 0.0 if len(y) and y.max() == 1 else -20.0)
-    docs = [[{intern(w) for w in WORD.findall(s.lower())} for s in SENTENCE.findall(t or "")] for t in texts]
+    # Words are numbered once, so that the sample is held as arrays of numbers and each word's features are taken once.
+    numbers: dict[str, int] = {}
+    words, sizes, of_doc = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text or ""):
+            if found := dict.fromkeys(WORD.findall(sentence.lower())):
+                words.extend([numbers.setdefault(w, len(numbers)) for w in found])
+                sizes.append(len(found))
+                of_doc.append(d)
+    words, of_doc = np.array(words, dtype=np.int32), np.array(of_doc, dtype=np.int64)
+    of_sentence = np.repeat(np.arange(len(sizes), dtype=np.int32), np.array(sizes, dtype=np.int32))
+    slots = np.empty((len(numbers), 1 + len(STEMS)), dtype=np.int32)
+    for i, word in enumerate(numbers):
+        own = [slot(f) for f in features(word)]
+        slots[i] = own + own[:1] * (len(STEMS) + 1 - len(own))
+
     # Features are counted in slots by their hash, so that the many rare ones take no memory of their own.
     counts = np.zeros((2, SLOTS), dtype=np.float32)
-    for sentences, label in zip(docs, y.astype(int)):
-        counts[label, list({slot(f) for w in set().union(*sentences) for f in features(w)})] += 1
-    share = counts.sum(axis=0) / len(y)
-    apart = counts[1] / (y == 1).sum() - counts[0] / (y == 0).sum()
-    evidence = np.where(share * len(y) >= 5, apart ** 2 / np.maximum(share * (1 - share), 1e-9), 0)
-    chosen = set(np.argsort(-evidence, kind="stable")[:vocabulary].tolist())
-    names = {f for w in set().union(*(s for d in docs for s in d)) for f in features(w) if slot(f) in chosen}
-    place = {f: k for k, f in enumerate(sorted(names))}
-
-    of_doc, of_sentence, hits = [], [], []
-    for d, sentences in enumerate(docs):
-        for words in filter(None, sentences):
-            found = [place[f] for w in words for f in features(w) if f in place]
-            of_sentence += [len(of_doc)] * len(found)
-            hits += found
-            of_doc.append(d)
-    of_doc, of_sentence, hits = (np.array(x, dtype=np.int64) for x in (of_doc, of_sentence, hits))
+    ends = np.searchsorted(of_doc[of_sentence], np.arange(len(y) + 1))
+    for d, label in enumerate(y.astype(int)):
+        counts[label, np.unique(slots[np.unique(words[ends[d]:ends[d + 1]])])] += 1
+    seen = np.flatnonzero(counts[0] + counts[1] >= 5)
+    clean_docs, toxic_docs = counts[:, seen]
+    del counts
+    share = (clean_docs + toxic_docs) / len(y)
+    apart = toxic_docs / (y == 1).sum() - clean_docs / (y == 0).sum()
+    evidence = apart ** 2 / np.maximum(share * (1 - share), 1e-9)
+    chosen = set(seen[np.argsort(-evidence, kind="stable")[:vocabulary]].tolist())
+    telling = np.isin(slots, list(chosen)).any(axis=1)
+    own = {i: [f for f in features(w) if slot(f) in chosen] for i, w in enumerate(numbers) if telling[i]}
+    place = {f: k for k, f in enumerate(sorted({f for found in own.values() for f in found}))}
+
+    places = np.full(slots.shape, -1, dtype=np.int32)
+    for i, found in own.items():
+        places[i, :len(found)] = [place[f] for f in found]
+    at = np.flatnonzero(telling[words])
+    hits = places[words[at]]
+    of_sentence = np.repeat(of_sentence[at], (hits >= 0).sum(axis=1))
+    hits = hits[hits >= 0]
     theta = np.zeros(len(place) + 1)
     theta[-1] = -8.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
