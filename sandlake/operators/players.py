@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sandlake.functions.numbers import _WS, round_half_away
 from sandlake.functions.tiers import DEFAULT_LABEL, DEFAULT_TIERS, TIER_LABELS, classify
 from sandlake.operators.ranking import rank_desc, top_k_rank
+from sandlake.sources.tables import checkpoint_root
 
 ID, NAME, POINTS, TEAM, DAY = "IdPersona", "ApellidosNombre", "Puntos", "EquipoVoleyPlaya", "processing_date"
 TIER = "Categoria"
@@ -267,9 +268,15 @@ def player_ranking(df: DataFrame, k: int | None = 100) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), *cols)
 
 
+def summed_once(sums: DataFrame) -> DataFrame:
+    """A checkpoint of ``sums``: a sum of fractions computed again may differ in its last digit."""
+    checkpoint_root(sums.sparkSession)
+    return sums.checkpoint()
+
+
 def team_ranking(df: DataFrame, k: int | None = None) -> DataFrame:
     """Teams ranked by total points (NaN first, null totals last), ranked at most ``k``."""
-    teams = team_summary(df)
+    teams = summed_once(team_summary(df))
     ranked = rank_desc(teams, "total_puntos_equipo") if k is None else top_k_rank(teams, "total_puntos_equipo", k)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), TEAM, "total_puntos_equipo", "media_puntos_equipo", "numero_jugadores"
@@ -279,7 +286,7 @@ def team_ranking(df: DataFrame, k: int | None = None) -> DataFrame:
 def team_ranking_by_day(df: DataFrame) -> DataFrame:
     """Teams ranked by total points within each processing day."""
     g = df.groupBy(DAY, TEAM).agg(F.sum(POINTS).alias("total"), F.count(F.lit(1)).alias("rows"))
-    return top_k_rank(g, "total", None, by=[DAY]).withColumn("rank", F.col("rank").cast("int"))
+    return rank_desc(summed_once(g), "total", by=[DAY])
 
 
 def current_from_days(updates: DataFrame) -> DataFrame:

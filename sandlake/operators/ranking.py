@@ -3,9 +3,9 @@
 ``rank`` here always means one plus the number of rows (in the same group)
 with a strictly greater value, NaN above every number, nulls last.
 
-* ``top_k_rank`` keeps the rows ranked at most ``k`` within each group.  The
-  ``rank() <= k`` filter lets Spark insert a per-partition group limit before
-  the shuffle, so a hot group sends at most ``k`` rows (plus ties) per task.
+* ``top_k_rank`` keeps the rows ranked at most ``k`` within each group.  It ranks
+  the ``k`` greatest distinct values of each group and joins them back, so any
+  number of tied rows stays spread over the tasks that hold them.
 * ``rank_desc`` ranks every row without a global sort in one task: distinct
   values are counted first (hot values collapse map-side), assigned to value
   buckets from approximate quantiles, ranked inside each bucket, and offset by
@@ -17,18 +17,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandlake.sources.tables import checkpoint_root
 
 
-def top_k_rank(df: DataFrame, value: str, k: int | None, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
-    """Rows whose rank within ``by`` is at most ``k`` (all rows when ``k`` is None)."""
-    w = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last()) if by else \
-        Window.orderBy(F.col(value).desc_nulls_last())
-    ranked = df.withColumn(out, F.rank().over(w))
-    return ranked if k is None else ranked.where(F.col(out) <= k)
+def top_k_rank(df: DataFrame, value: str, k: int, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
+    """Rows whose rank within ``by`` is at most ``k``, all ties at the cut included.
+
+    ``df`` is read twice, so ``value`` must come out the same both times:
+    checkpoint sums of fractions first.
+    """
+    keys = [*by, value]
+    best = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
+    above = F.sum("_n").over(best.rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k)
+        .select(*(F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)),
+                (F.lit(1) + F.coalesce(above, F.lit(0))).cast("int").alias(out))
+        .where(F.col(out) <= k)
+    )
+    same = [df[c].eqNullSafe(ranks[f"_key{i}"]) for i, c in enumerate(keys)]
+    # Without groups the ranks are k rows at most, and then the rows of df need not move.
+    return df.join(ranks if by else F.broadcast(ranks), same).select(df["*"], ranks[out])
 
 
 def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
@@ -88,8 +101,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     others = [c for c in right.columns if c not in keys]
     return left.join(right, cond, how).select(left["*"], *[right[c] for c in others])
-
-
-def desc_key(value: Column) -> Column:
-    """Ordering used by every ranking: highest first, NaN above all, nulls last."""
-    return value.desc_nulls_last()

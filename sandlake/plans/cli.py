@@ -5,6 +5,8 @@ Examples (ship the package with ``--py-files sandlake.zip``)::
     spark-submit sandlake/plans/cli.py tier --database lake --table-name raw --output-path /lake/tiers
     spark-submit sandlake/plans/cli.py team --database lake --table-name raw --output-path /lake/teams
     spark-submit sandlake/plans/cli.py ingest --messages /lake/landing --root /lake/zones
+    spark-submit sandlake/plans/cli.py stream --messages /lake/landing --format json --root /lake/zones \\
+        --checkpoint /lake/checkpoints/ingest
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from sandlake.operators.records import MESSAGE_SCHEMA
 from sandlake.plans import jobs
+from sandlake.streaming.ingest import run_to_end, start_ingest
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -27,12 +31,25 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("ingest", help="one-off ingest of a folder of stream messages")
     p.add_argument("--messages", required=True, help="Parquet folder of record_id, partition_key, data, arrival_ts")
     p.add_argument("--root", required=True, help="lake folder receiving deliveries, raw and errors")
+    p = sub.add_parser("stream", help="continuous ingest of a landing folder")
+    p.add_argument("--messages", required=True, help="folder of record_id, partition_key, data, arrival_ts")
+    p.add_argument("--format", choices=("json", "parquet"), default="json")
+    p.add_argument("--root", required=True, help="lake folder receiving deliveries, raw and errors")
+    p.add_argument("--checkpoint", required=True, help="folder that remembers what has been ingested")
+    p.add_argument("--batch-bytes", type=int, default=64 * 1024 * 1024, help="input of one micro-batch at most")
+    p.add_argument("--interval", default="60 seconds", help="time between micro-batches")
+    p.add_argument("--once", action="store_true", help="stop when everything present has been ingested")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sandlake-{args.job}").getOrCreate()
     if args.job == "tier":
         jobs.tier_job(spark, args.database, args.table_name, args.output_path)
     elif args.job == "team":
         jobs.team_job(spark, args.database, args.table_name, args.output_path)
+    elif args.job == "stream":
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).format(args.format).option(
+            "maxBytesPerTrigger", str(args.batch_bytes)).load(args.messages)
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+        run_to_end(start_ingest(messages, args.root, args.checkpoint, trigger))
     else:
         jobs.ingest_batch(spark.read.parquet(args.messages), args.root)
 

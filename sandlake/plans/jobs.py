@@ -105,10 +105,9 @@ def write_zones(tagged: DataFrame, raw_path: str, errors_path: str, mode: str) -
     """Good payloads as JSON lines by processing day; failures as JSON lines by error type."""
     ok = tagged.where(F.col("result") == R.OK).select(F.col("payload").alias("value"), "processing_date")
     lake.write_partitioned(ok, raw_path, ["processing_date"], mode=mode, fmt="text")
-    bad = tagged.where(F.col("result") != R.OK).select(
-        "record_id", "data", "error_type", utc_day(F.col("arrival_ts")).alias("arrival_day")
-    )
-    lake.write_partitioned(bad, errors_path, ["error_type"], mode=mode, fmt="json")
+    for kind in R.ERROR_TYPES:
+        bad = tagged.where(F.col("error_type") == kind).select("record_id", "data", utc_day(F.col("arrival_ts")).alias("arrival_day"))
+        lake.write_partitioned(bad, f"{errors_path}/{kind}", [], mode=mode, fmt="json")
 
 
 LOG = logging.getLogger(__name__)

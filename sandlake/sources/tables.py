@@ -18,8 +18,8 @@ RAW_PLAYERS_SCHEMA = (
     "IdPersona string, ApellidosNombre string, Puntos double, EquipoVoleyPlaya string, "
     "processing_date string, Licencia struct<numero:string,federacion:string>, Torneos array<string>"
 )
-RAW_LINES_SCHEMA = "processing_date string, file_name string, line_no bigint, line string"
-SNAPSHOTS_SCHEMA = "snapshot_id bigint, file_name string, exported_at timestamp, body string"
+#: Input of one micro-batch at most, so that a backlog is worked off in steps.
+BATCH_BYTES = 10 * 2 ** 30
 
 
 def table_path(root: str, name: str) -> str:
@@ -51,11 +51,17 @@ def spread(df: DataFrame, force: bool | None = None) -> DataFrame:
     return df.repartition(cores) if wanted else df
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` under ``root`` as a streaming source with a declared schema."""
+def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None,
+                 max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet table ``name`` under ``root`` as a streaming source with a declared schema.
+
+    A micro-batch takes at most ``max_files`` files if that is given, else about ``max_bytes``.
+    """
     reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     # A pattern with a single choice: a stream reads a lone file only through a pattern.
     return reader.parquet(f"{root.rstrip('/')}/{{{name}.parquet}}")
 

@@ -1,16 +1,16 @@
 """Structured Streaming ingest and streaming summaries.
 
-Ingest runs one stateless transform per micro-batch and writes three
-outputs from it (the batch is tagged once and persisted for the writes):
+Ingest runs one stateless transform per micro-batch, writes its result, and
+fills both zones from those files, so each message is decoded once:
 
 ``deliveries/batch=<id>/``                     every tagged message (Parquet)
 ``raw/processing_date=<day>/batch=<id>/``      good payloads as JSON lines
-``errors/error_type=<type>/batch=<id>/``       failed records with original data
+``errors/<type>/batch=<id>/``                  failed records with original data
 
 A batch is named by the query's id, which lives in its checkpoint, and its number
 there, so several sources can feed one root.  Each write replaces only the
-folders of its own batch (dynamic partition overwrite), so a micro-batch replayed after a failure rewrites the same
-files instead of adding copies, and earlier batches are never touched.
+folders of its own batch, so a micro-batch replayed after a failure rewrites the
+same files instead of adding copies, and earlier batches are never touched.
 Progress lives in the query checkpoint, so a restart resumes where the last
 committed batch ended and a run with no new input writes nothing.
 """
@@ -18,8 +18,8 @@ committed batch ended and a run with no new input writes nothing.
 from __future__ import annotations
 
 import threading
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,39 +34,25 @@ DELIVERIES_SCHEMA = (
     "data string, arrival_ts timestamp, partition_key string, batch string"
 )
 RAW_ZONE_SCHEMA = "value string, processing_date string, batch string"
-ERRORS_SCHEMA = "record_id string, data string, arrival_day string, error_type string, batch string"
+ERRORS_SCHEMA = "record_id string, data string, arrival_day string, batch string"
 
 
 def zone_paths(root: str) -> dict[str, str]:
     return {"deliveries": f"{root}/deliveries", "raw": f"{root}/raw", "errors": f"{root}/errors"}
 
 
-def _write_batch(df: DataFrame, path: str, keys: list[str], fmt: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def write_ingest_batch(tagged: DataFrame, batch: str, root: str) -> None:
     """Write one tagged micro-batch to the three zones, replacing only this batch's folders."""
     paths = zone_paths(root)
-    t = tagged.withColumn("batch", F.lit(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_batch(
-            t.select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key", "batch"), paths["deliveries"], ["batch"], "parquet"
-        )
-        ok = t.where(F.col("result") == R.OK).select(F.col("payload").alias("value"), "processing_date", "batch")
-        _write_batch(ok, paths["raw"], ["processing_date", "batch"], "text")
-        bad = t.where(F.col("result") != R.OK).select(
-            "record_id", "data", utc_day(F.col("arrival_ts")).alias("arrival_day"), "error_type", "batch"
-        )
-        _write_batch(bad, paths["errors"], ["error_type", "batch"], "json")
-    finally:
-        t.unpersist()
+    delivered = f"{paths['deliveries']}/batch={batch}"
+    deliveries = tagged.select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key")
+    deliveries.write.mode("overwrite").parquet(delivered)
+    t = tagged.sparkSession.read.schema(deliveries.schema).parquet(delivered)
+    ok = t.where(F.col("result") == R.OK).select(F.col("payload").alias("value"), "processing_date", F.lit(batch).alias("batch"))
+    ok.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processing_date", "batch").text(paths["raw"])
+    for kind in R.ERROR_TYPES:
+        t.where(F.col("error_type") == kind).select("record_id", "data", utc_day(F.col("arrival_ts")).alias("arrival_day")) \
+            .write.mode("overwrite").json(f"{paths['errors']}/{kind}/batch={batch}")
 
 
 def tagged_stream(messages: DataFrame, dedup: bool = False) -> DataFrame:
@@ -119,7 +105,9 @@ def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_errors(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ERRORS_SCHEMA).json(zone_paths(root)["errors"])
+    folder = zone_paths(root)["errors"]
+    return reduce(DataFrame.unionByName, (
+        spark.read.schema(ERRORS_SCHEMA).json(f"{folder}/{kind}").withColumn("error_type", F.lit(kind)) for kind in R.ERROR_TYPES))
 
 
 # --- streaming summaries ----------------------------------------------------------------------

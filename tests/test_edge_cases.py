@@ -208,3 +208,35 @@ def test_two_sources_can_feed_one_root(spark, tmp_path):
         source = spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}")
         ST.run_to_end(ST.start_ingest(source, f"{tmp_path}/out", f"{tmp_path}/checkpoint_{name}"))
     assert {r["record_id"] for r in ST.read_deliveries(spark, f"{tmp_path}/out").collect()} == {"a", "b"}
+
+
+def test_tied_rows_of_a_top_k_stay_in_several_tasks(spark):
+    from sandlake.operators.ranking import top_k_rank
+
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "id % 2 as team", "double('NaN') as points").unionByName(
+        spark.createDataFrame([(-1, 0, 5.0), (-2, 2, None), (-3, 2, 1.0), (-4, None, 2.0)], "id long, team long, points double"))
+    tied = top_k_rank(rows, "points", 3).where("rank = 1")
+    assert tied.count() == 100_000 and tied.select(F.spark_partition_id()).distinct().count() > 1
+    top = top_k_rank(rows, "points", 2, by=["team"])
+    assert {(r.id, r.rank) for r in top.where("id < 0").collect()} == {(-3, 1), (-2, 2), (-4, 1)}
+    assert top.where("id >= 0").count() == 100_000
+
+
+def test_landing_folder_is_streamed_in_several_batches(spark, tmp_path):
+    from sandlake.plans import cli
+    from sandlake.streaming import ingest as ST
+
+    sent = spark.createDataFrame(  # messages made up for the test
+        [(str(i), "k", data, DAY) for i, data in enumerate(["e30=", None, "7aCA", "W10=", "e30=", "e30="])],
+        "record_id string, partition_key string, data string, arrival_ts timestamp")
+    sent.repartition(3).write.json(f"{tmp_path}/landing")
+    for _ in range(2):
+        cli.main(["stream", "--messages", f"{tmp_path}/landing", "--root", f"{tmp_path}/zones",
+                  "--checkpoint", f"{tmp_path}/checkpoint", "--batch-bytes", "1", "--once"])
+    landed = ST.read_deliveries(spark, f"{tmp_path}/zones")
+    assert sorted(r.record_id for r in landed.collect()) == list("012345")
+    assert landed.select("batch").distinct().count() > 1
+    assert {p.name for p in (tmp_path / "zones" / "errors").iterdir()} == {"envelope", "encoding", "json", "number"}
+    errors = ST.read_errors(spark, f"{tmp_path}/zones").collect()
+    assert {(r.record_id, r.error_type) for r in errors} == {("1", "envelope"), ("2", "encoding"), ("3", "json")}
+    assert ST.read_raw_zone(spark, f"{tmp_path}/zones").count() == 3
