@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandlake.functions import jsontext as J
-from sandlake.functions.dates import utc_date, utc_day, utc_hour, utc_minute, day_text_is_valid
+from sandlake.functions.dates import day_text_is_valid, utc_date, utc_day, utc_hour
 from sandlake.operators import records as R
 from sandlake.operators.objects import field_report
-from sandlake.operators.ranking import top_k_rank
+from sandlake.operators.ranking import rank_desc, top_k_rank
+from sandlake.sources.tables import checkpoint_root
 
 MESSAGE_COLUMNS = ["record_id", "partition_key", "data", "arrival_ts"]
 
@@ -106,45 +107,63 @@ def approx_heavy_partition_keys(messages: DataFrame, support: float = 0.01, capa
     return merged.where(share >= 0.75 * support).select("partition_key", share.alias("share_estimate"))
 
 
+def with_ranking_date(messages: DataFrame) -> DataFrame:
+    """Good records with ``_ranking_date``: the payload's ranking day if it is a valid date, else null."""
+    t = J.with_field(R.transform(messages).where(F.col("result") == R.OK), "_obj", "FechaRanking", "_f")
+    return t.withColumn("_ranking_date", F.when(
+        (F.col("_f_kind") == "string") & day_text_is_valid(F.col("_f_text")), F.col("_f_text")))
+
+
 def late_rankings(messages: DataFrame) -> DataFrame:
     """Days between a good record's ranking date and its arrival, with messages and players per lag."""
-    t = J.with_field(R.transform(messages).where(F.col("result") == R.OK), "_obj", "FechaRanking", "_f")
-    day = F.col("_f_text")
-    t = t.where((F.col("_f_kind") == "string") & day_text_is_valid(day))
-    lag = F.datediff(utc_date(F.col("arrival_ts")), F.to_date(day, "yyyy-MM-dd")).cast("int")
+    t = with_ranking_date(messages).where(F.col("_ranking_date").isNotNull())
+    lag = F.datediff(utc_date(F.col("arrival_ts")), F.to_date("_ranking_date", "yyyy-MM-dd")).cast("int")
     return t.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("partition_key").alias("players")
     )
 
 
+def ingest_latency_by_hour(messages: DataFrame) -> DataFrame:
+    """Per UTC arrival hour, the spread of seconds between ranking date and arrival of good records.
+
+    Median and 95th percentile are values that occur.  They come from distributed
+    ranks, so no task holds an hour; the latencies are checkpointed first, so
+    payloads are decoded once.
+    """
+    midnight = F.unix_date(F.to_date("_ranking_date", "yyyy-MM-dd")).cast("long") * 86_400_000_000
+    checkpoint_root(messages.sparkSession)
+    late = with_ranking_date(messages).where(F.col("_ranking_date").isNotNull()).select(
+        utc_hour(F.col("arrival_ts")).alias("hour_start"),
+        ((F.unix_micros("arrival_ts") - midnight) / 1_000_000).alias("latency")).checkpoint()
+    ranked = rank_desc(late, "latency", by=["hour_start"], group_size="_n")
+    reached = F.col("_n") - F.col("rank") + 1  # latencies of the hour that this one is not below
+    return ranked.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("latency").alias("least_s"),
+        F.min(F.when(2 * reached >= F.col("_n"), F.col("latency"))).alias("median_s"),
+        F.min(F.when(100 * reached >= 95 * F.col("_n"), F.col("latency"))).alias("p95_s"),
+        F.max("latency").alias("greatest_s"))
+
+
+def restated_points(messages: DataFrame) -> DataFrame:
+    """Each player's last and first received points for every ranking date.
+
+    Records without a valid ranking date count for their arrival day.  Of
+    messages that arrived at the same time the greatest points hold, so neither
+    order nor repeated deliveries change the points.
+    """
+    t = J.with_field(with_ranking_date(messages).where(F.col("_has_points")), "_obj", "IdPersona", "_i")
+    t = t.where(F.col("_i_kind").isin("string", "integer", "number"))
+    arrived = F.unix_micros("arrival_ts")
+    return t.groupBy(F.col("_i_text").alias("IdPersona"),
+                     F.coalesce("_ranking_date", utc_day(F.col("arrival_ts"))).alias("ranking_date")).agg(
+        F.max_by("_points", F.struct(arrived, "_points")).alias("points"),
+        F.max_by("_points", F.struct(-arrived, "_points")).alias("first_points"),
+        F.max("arrival_ts").alias("last_arrival"), F.count(F.lit(1)).alias("messages"))
+
+
 def payload_field_report(messages: DataFrame) -> DataFrame:
     """Top-level payload fields on the stream: objects holding each and the kind of its values."""
     d = R.decode(messages)
     d = d.where(R.decode_failure(F.col("record_id"), F.col("data"), F.col("_text"), F.col("_obj")).isNull())
     rep = field_report(d)
     return rep.select(F.col("_key").alias("field"), F.col("objects").alias("messages"), "kind")
-
-
-def arrivals_per_minute(messages: DataFrame) -> DataFrame:
-    """Messages and payload characters per whole UTC minute of arrival."""
-    return messages.groupBy(utc_minute(F.col("arrival_ts")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.length("data"), F.lit(0))).cast("long").alias("bytes"),
-    )
-
-
-def error_counts_per_hour(messages: DataFrame) -> DataFrame:
-    """Failures per UTC arrival hour and error type, with their share of the hour's messages."""
-    t = R.transform(messages).withColumn("hour_start", utc_hour(F.col("arrival_ts")))
-    per_hour = t.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("_all"),
-        *[F.count_if(F.col("error_type") == e).alias(e) for e in R.ERROR_TYPES],
-    )
-    stacked = per_hour.select(
-        "hour_start", "_all",
-        F.explode(F.array(*[F.struct(F.lit(e).alias("error_type"), F.col(e).alias("failed")) for e in R.ERROR_TYPES])).alias("_s"),
-    ).select("hour_start", "_s.error_type", "_s.failed", "_all")
-    return stacked.where(F.col("failed") > 0).select(
-        "hour_start", "error_type", "failed", (F.col("failed") / F.col("_all")).alias("share")
-    )
-

@@ -238,6 +238,20 @@ def current_team_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def team_history(df: DataFrame) -> DataFrame:
+    """Players and points of every team on every processing day, as held that day.
+
+    A player keeps points and team from one day of theirs until the next.  Those
+    days are spelled out inside the task and summed there before anything moves.
+    """
+    days = df.agg(F.array_sort(F.collect_set(DAY))).scalar()
+    until = F.lead("latest_date").over(Window.partitionBy(ID).orderBy("latest_date"))
+    held = current_from_days(df).withColumn("_until", until).withColumn("_days", days)
+    shown = F.filter("_days", lambda d: (d >= F.col("latest_date")) & (F.col("_until").isNull() | (d < F.col("_until"))))
+    return held.select("team", "points", F.explode(shown).alias(DAY)).groupBy(DAY, "team").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("points").alias("total"))
+
+
 def top_players_per_team(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best players of each team by current points, ties at the cut kept."""
     cur = latest_points(df)

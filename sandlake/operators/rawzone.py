@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 
 from sandlake.functions import jsontext as J
 from sandlake.functions.numbers import parse_decimal_text
+from sandlake.operators import records as R
 from sandlake.operators.objects import combined_kind, entries
 
 DAY = "processing_date"
 
 
 def parse_lines(raw_lines: DataFrame, text: str = "line") -> DataFrame:
-    """Add ``_obj``: the marked entries of lines that are exactly one JSON object, else null."""
-    return J.with_object(raw_lines, text, "_obj")
+    """Add ``_obj``: the marked entries of lines that are exactly one JSON object, else null.
+
+    Lines that were parsed before are returned as they are.
+    """
+    return raw_lines if "_obj" in raw_lines.columns else J.with_object(raw_lines, text, "_obj")
+
+
+def parsed_once(raw_lines: DataFrame, path: str) -> DataFrame:
+    """The parsed lines, written to ``path`` and read back, for jobs that derive several results from them."""
+    parsed = parse_lines(raw_lines).select(DAY, "file_name", "line_no", "_obj")
+    parsed.write.parquet(path)
+    return raw_lines.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def with_cast_points(df: DataFrame, obj: str = "_obj", key: str = "Puntos", prefix: str = "_c") -> DataFrame:
@@ -69,6 +80,26 @@ def discovered_rows(raw_lines: DataFrame, text: str = "line") -> DataFrame:
     return p.select("IdPersona", "ApellidosNombre", F.col("_c_value").alias("Puntos"), "EquipoVoleyPlaya", F.col(DAY))
 
 
+def typed_players(raw_lines: DataFrame) -> DataFrame:
+    """One typed player row per object line, whichever schema the line was written with.
+
+    Points come from ``Puntos`` or, only without that key, from ``puntos``, with
+    thousands commas deleted.  Names and ids keep strings and numbers as text.
+    All other keys stay together in ``rest``, as a JSON object or null.
+    """
+    p = parse_lines(raw_lines).where(F.col("_obj").isNotNull())
+    names = ["IdPersona", "ApellidosNombre", "EquipoVoleyPlaya"]
+    for name in names:
+        p = J.with_field(p, "_obj", name, "_t").withColumn(
+            name, F.when(F.col("_t_kind").isin("string", "integer", "number"), F.col("_t_text")))
+    p = R.with_points(R.with_points(p, prefix="_p"), key="puntos", prefix="_q")
+    p = p.withColumn("rest", J.render_object(F.col("_obj"), drop=[*names, "Puntos", "puntos", DAY], extra=[]))
+    return p.select(
+        "file_name", "line_no", "IdPersona", "ApellidosNombre",
+        F.when(F.col("_p_has"), F.col("_p_value")).otherwise(F.col("_q_value")).alias("Puntos"),
+        "EquipoVoleyPlaya", DAY, F.when(F.col("rest") != "{}", F.col("rest")).alias("rest"))
+
+
 def discover_columns(raw_lines: DataFrame) -> DataFrame:
     """Columns of the raw zone with the JSON kind of their values and non-null counts.
 

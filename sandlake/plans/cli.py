@@ -7,6 +7,7 @@ Examples (ship the package with ``--py-files sandlake.zip``)::
     spark-submit sandlake/plans/cli.py ingest --messages /lake/landing --root /lake/zones
     spark-submit sandlake/plans/cli.py stream --messages /lake/landing --format json --root /lake/zones \\
         --checkpoint /lake/checkpoints/ingest
+    spark-submit sandlake/plans/cli.py refresh --raw /lake/zones/raw --root /lake/tables --database lake
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from sandlake.operators.records import MESSAGE_SCHEMA
 from sandlake.plans import jobs
+from sandlake.plans.flows import raw_zone_lines
 from sandlake.streaming.ingest import run_to_end, start_ingest
 
 
@@ -39,12 +41,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--batch-bytes", type=int, default=64 * 1024 * 1024, help="input of one micro-batch at most")
     p.add_argument("--interval", default="60 seconds", help="time between micro-batches")
     p.add_argument("--once", action="store_true", help="stop when everything present has been ingested")
+    p = sub.add_parser("refresh", help="tier and team tables from the raw zone, with each stage's status")
+    p.add_argument("--raw", required=True, help="raw zone folder, one processing_date=<day> folder per day")
+    p.add_argument("--root", required=True, help="lake folder receiving the processed tables")
+    p.add_argument("--database", required=True, help="database in which the tables are registered")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sandlake-{args.job}").getOrCreate()
     if args.job == "tier":
         jobs.tier_job(spark, args.database, args.table_name, args.output_path)
     elif args.job == "team":
         jobs.team_job(spark, args.database, args.table_name, args.output_path)
+    elif args.job == "refresh":
+        jobs.full_refresh(spark, raw_zone_lines(spark, args.raw), args.root, args.database).show()
     elif args.job == "stream":
         messages = spark.readStream.schema(MESSAGE_SCHEMA).format(args.format).option(
             "maxBytesPerTrigger", str(args.batch_bytes)).load(args.messages)

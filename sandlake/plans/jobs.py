@@ -21,7 +21,8 @@ from sandlake.sources.tables import RAW_PLAYERS_SCHEMA
 
 TIER_TABLE_SCHEMA = RAW_PLAYERS_SCHEMA + ", Categoria string"
 TEAM_TABLE_SCHEMA = (
-    "total_puntos_equipo double, media_puntos_equipo double, numero_jugadores bigint, EquipoVoleyPlaya string"
+    "nombre_equipo string, total_puntos_equipo double, media_puntos_equipo double, numero_jugadores bigint, "
+    "EquipoVoleyPlaya string"
 )
 DISCOVERED_SCHEMA = (
     "IdPersona string, ApellidosNombre string, Puntos double, EquipoVoleyPlaya string, processing_date string"
@@ -48,10 +49,24 @@ def tier_job(spark: SparkSession, database: str | None, table_name: str, output_
 
 
 def team_job(spark: SparkSession, database: str | None, table_name: str, output_path: str) -> DataFrame:
-    """Summarise the named raw table per team and write the team table partitioned by team."""
-    out = P.team_summary(read_raw_table(spark, database, table_name))
-    lake.write_partitioned(out, output_path, [P.TEAM])
-    return out
+    """Summarise the named raw table per team, write the team table partitioned by team and read it back."""
+    return write_team_table(P.team_summary(read_raw_table(spark, database, table_name)), output_path)
+
+
+def write_team_table(teams: DataFrame, path: str) -> DataFrame:
+    """Write ``teams`` partitioned by team and read it back with the exact names.
+
+    A folder name cannot tell an empty team name from a missing one, so the
+    column ``nombre_equipo`` keeps the name as it is.
+    """
+    lake.write_partitioned(teams.withColumn("nombre_equipo", F.col(P.TEAM)), path, [P.TEAM])
+    return exact_teams(teams.sparkSession, path)
+
+
+def exact_teams(spark: SparkSession, path: str) -> DataFrame:
+    """The written team table with every team's exact name."""
+    return lake.read_partitioned(spark, path, TEAM_TABLE_SCHEMA).select(
+        F.col("nombre_equipo").alias(P.TEAM), "total_puntos_equipo", "media_puntos_equipo", "numero_jugadores")
 
 
 def read_tier_table(spark: SparkSession, path: str) -> DataFrame:

@@ -49,6 +49,9 @@ def publish_snapshots(snapshots: DataFrame, root: str) -> dict[str, str]:
     """Publish every player object of the ranking files; rejects go to a folder of their own."""
     paths = {"landing": f"{root}/landing", "rejects": f"{root}/rejects"}
     plan = S.publish_plan(snapshots)
+    # Written once, so that both folders come from one parse of the files.
+    plan.write.mode("overwrite").parquet(f"{root}/plan")
+    plan = snapshots.sparkSession.read.schema(plan.schema).parquet(f"{root}/plan")
     published = plan.where(F.col("status") == "published").select(
         F.concat_ws("-", F.col("snapshot_id").cast("string"), F.col("position").cast("string")).alias("record_id"),
         "partition_key",
@@ -82,8 +85,7 @@ def read_publish_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame
 def snapshot_flow(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Ranking files -> landing -> ingest (raw zone, dead letters) -> team table.
 
-    The team table is written partitioned by team; the returned summary is
-    computed from the raw zone as landed, with team names kept exactly.
+    Returns the written team table, with team names kept exactly.
     """
     paths = publish_snapshots(snapshots, root)
     messages = read_landing(spark, paths["landing"]).select(*R.MESSAGE_SCHEMA_COLUMNS)
@@ -91,6 +93,4 @@ def snapshot_flow(spark: SparkSession, snapshots: DataFrame, root: str) -> DataF
     lines = spark.read.schema("value string, processing_date string").text(zones["raw"])
     parsed = Z.with_string_field(Z.with_cast_points(Z.parse_lines(lines, "value")), "_obj", P.TEAM, P.TEAM)
     rows = parsed.select(P.TEAM, F.col("_c_value").alias(P.POINTS))
-    teams = P.team_summary(rows)
-    lake.write_partitioned(teams, f"{root}/teams", [P.TEAM])
-    return teams
+    return jobs.write_team_table(P.team_summary(rows), f"{root}/teams")

@@ -148,6 +148,20 @@ def buffered_delivery(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def landing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking files published to a landing folder and streamed from there into the zones."""
+    from sandlake.plans import flows
+
+    return flows.landing_ingest(spark, _snapshots(spark, root), new_work_dir(spark, "landing_ingest"))
+
+
+def final_ranking_run(spark: SparkSession, root: str) -> DataFrame:
+    """The final team ranking, from the message stream through zones and processed tables."""
+    from sandlake.plans import flows
+
+    return flows.final_ranking(spark, _message_stream(spark, root), new_work_dir(spark, "final_ranking"), _database("final"))
+
+
 # --- message monitoring -----------------------------------------------------------------------
 
 def error_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -185,6 +199,16 @@ def late_rankings(spark: SparkSession, root: str) -> DataFrame:
     return M.late_rankings(_messages(spark, root))
 
 
+def ingest_latency_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival hour, the spread of seconds between ranking date and arrival."""
+    return M.ingest_latency_by_hour(_messages(spark, root))
+
+
+def restated_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's points by ranking date, late updates included."""
+    return M.restated_points(_messages(spark, root))
+
+
 def payload_field_report(spark: SparkSession, root: str) -> DataFrame:
     """Top-level payload fields on the stream and their JSON kinds."""
     return M.payload_field_report(_messages(spark, root))
@@ -275,6 +299,11 @@ def snapshot_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     return S.snapshot_duplicate_ids(_snapshots(spark, root))
 
 
+def ranking_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Listed players of every ranking file against the raw table of that day."""
+    return S.file_audit(_snapshots(spark, root), _players(spark, root))
+
+
 # --- raw zone lines ---------------------------------------------------------------------------
 
 def cast_points(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +319,7 @@ def payload_day(spark: SparkSession, root: str) -> DataFrame:
 def discover_raw(spark: SparkSession, root: str) -> DataFrame:
     """Columns and value kinds of the raw zone; the discovered rows are registered by day."""
     out = new_work_dir(spark, "discover_raw")
-    lines = _lines(spark, root)
+    lines = Z.parsed_once(_lines(spark, root), f"{out}/parsed")
     db = _database("raw_zone")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     lake.write_partitioned(Z.discovered_rows(lines), f"{out}/raw_table", ["processing_date"])
@@ -302,6 +331,15 @@ def discover_raw(spark: SparkSession, root: str) -> DataFrame:
     return Z.discover_columns(lines)
 
 
+def raw_zone_to_table(spark: SparkSession, root: str) -> DataFrame:
+    """One typed player table from raw-zone lines of any schema."""
+    from sandlake.plans import flows
+
+    db = _database("typed")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    return flows.typed_table(spark, _lines(spark, root), new_work_dir(spark, "raw_zone_to_table"), f"{db}.players")
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Discover, tier job, team job if tiers succeeded, register; one status row per stage."""
     out = new_work_dir(spark, "full_refresh")
@@ -323,7 +361,7 @@ def refresh_team_table(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "refresh_team_table")
     db = _database("refresh")
     jobs.full_refresh(spark, _lines(spark, root), out, db)
-    return P.team_summary(spark.table(f"{db}.raw"))
+    return jobs.exact_teams(spark, f"{out}/teams")
 
 
 # --- batch jobs over the raw table ------------------------------------------------------------
@@ -361,7 +399,7 @@ def team_job(spark: SparkSession, root: str) -> DataFrame:
 def team_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Team table written one folder per team and read back with a declared schema."""
     out = new_work_dir(spark, "team_table_roundtrip")
-    lake.write_partitioned(P.team_summary(_players(spark, root)), f"{out}/teams", [P.TEAM])
+    jobs.write_team_table(P.team_summary(_players(spark, root)), f"{out}/teams")
     return jobs.read_team_table(spark, f"{out}/teams")
 
 
@@ -370,7 +408,7 @@ def register_processed(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "register_processed")
     raw = _players(spark, root)
     lake.write_partitioned(P.with_tier(raw), f"{out}/tiers", [P.TIER])
-    lake.write_partitioned(P.team_summary(raw), f"{out}/teams", [P.TEAM])
+    jobs.write_team_table(P.team_summary(raw), f"{out}/teams")
     db = _database("processed")
     jobs.register_processed(spark, db, f"{out}/tiers", f"{out}/teams")
     return jobs.registration_report(spark, db)
@@ -381,9 +419,9 @@ def tier_counts_sql(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "tier_counts_sql")
     raw = _players(spark, root)
     lake.write_partitioned(P.with_tier(raw), f"{out}/tiers", [P.TIER])
-    lake.write_partitioned(P.team_summary(raw), f"{out}/teams", [P.TEAM])
     db = _database("processed")
-    jobs.register_processed(spark, db, f"{out}/tiers", f"{out}/teams")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    lake.register_table(spark, f"{db}.tiers", f"{out}/tiers", jobs.TIER_TABLE_SCHEMA, [P.TIER])
     return spark.sql(
         f"SELECT Categoria, count(*) AS rows, count(DISTINCT IdPersona) AS players FROM {db}.tiers GROUP BY Categoria"
     )
@@ -433,6 +471,11 @@ def current_team_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.current_team_summary(_players(spark, root))
 
 
+def team_history(spark: SparkSession, root: str) -> DataFrame:
+    """Team standings on every processing day, from what each player held that day."""
+    return P.team_history(_players(spark, root))
+
+
 def points_history_changes(spark: SparkSession, root: str) -> DataFrame:
     return P.points_history_changes(_players(spark, root))
 
