@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sandlake.functions import jsontext as J
@@ -77,3 +77,30 @@ def typed_table(spark: SparkSession, raw_lines: DataFrame, root: str, name: str)
     Z.skipped_lines(parsed).write.mode("overwrite").json(f"{root}/skipped")
     lake.register_table(spark, name, f"{root}/players", TYPED_SCHEMA, [Z.DAY])
     return spark.table(name)
+
+
+def compact_zone(raw_lines: DataFrame, path: str, file_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Write each day's lines as few files of about ``file_bytes`` under ``path`` and read them back.
+
+    A line's file follows from its place in the day's bytes: prefix sums over the
+    totals of the input partitions, then within each.  A file passes
+    ``file_bytes`` by its last line at most.  The merged zone is a folder of its
+    own and the input stays untouched, so a run that stops midway changes nothing.
+    """
+    spark = raw_lines.sparkSession
+    placed = raw_lines.select(
+        Z.DAY, "line", (F.octet_length("line") + 1).cast("long").alias("_size"), F.spark_partition_id().alias("_split"),
+        F.monotonically_increasing_id().alias("_place"))
+    placed.write.parquet(f"{path}/placed")  # fixes the order in which the places are counted
+    placed = spark.read.schema(placed.schema).parquet(f"{path}/placed")
+    before = Window.partitionBy(Z.DAY).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(Z.DAY, "_split").agg(F.sum("_size").alias("_bytes")).select(
+        Z.DAY, "_split", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(Z.DAY, "_split").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("_offset") + F.coalesce(F.sum("_size").over(inside), F.lit(0))
+    filed = placed.join(offsets, [Z.DAY, "_split"]).select(
+        F.col("line").alias("value"), Z.DAY, F.floor(at / file_bytes).cast("int").alias("part"))
+    filed.repartition(Z.DAY, "part").write.partitionBy(Z.DAY, "part").option("lineSep", "\n").text(f"{path}/merged")
+    merged = spark.read.schema("value string, processing_date string, part int").option("lineSep", "\n").text(f"{path}/merged")
+    name = F.regexp_extract("_metadata.file_path", "/processing_date=[^/]*/(.*)$", 1)
+    return merged.select(Z.DAY, name.alias("file_name"), F.col("value").alias("line"))

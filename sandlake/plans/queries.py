@@ -340,6 +340,13 @@ def raw_zone_to_table(spark: SparkSession, root: str) -> DataFrame:
     return flows.typed_table(spark, _lines(spark, root), new_work_dir(spark, "raw_zone_to_table"), f"{db}.players")
 
 
+def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's raw lines merged into few large files, read back."""
+    from sandlake.plans import flows
+
+    return flows.compact_zone(_lines(spark, root), new_work_dir(spark, "compact_raw_zone"))
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Discover, tier job, team job if tiers succeeded, register; one status row per stage."""
     out = new_work_dir(spark, "full_refresh")

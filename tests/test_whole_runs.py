@@ -169,3 +169,24 @@ def test_refresh_command(spark):
     cli.main(["refresh", "--raw", f"{out}/raw", "--root", f"{out}/tables", "--database", database])
     assert [r.Categoria for r in spark.table(f"{database}.tiers").collect()] == ["Bronce"]
     assert spark.table(f"{database}.teams").count() == 1
+
+
+def test_compact_raw_zone(spark, root):
+    from sandlake.plans import flows
+
+    lines = spark.read.parquet(f"{root}/raw_lines.parquet")
+    want = collections.Counter((r.processing_date, r.line) for r in lines.collect())
+    merged = Q.compact_raw_zone(spark, root)
+    rows = merged.collect()
+    assert collections.Counter((r.processing_date, r.line) for r in rows) == want
+    assert len({(r.processing_date, r.file_name) for r in rows}) == len({day for day, _ in want})
+    limit = 5000
+    small = flows.compact_zone(merged.repartition(5), new_work_dir(spark, "small_files"), file_bytes=limit).collect()
+    assert collections.Counter((r.processing_date, r.line) for r in small) == want
+    sizes, longest = collections.Counter(), max(len(line.encode()) + 1 for _, line in want)
+    for r in small:
+        sizes[r.processing_date, r.file_name] += len(r.line.encode()) + 1
+    assert max(sizes.values()) < limit + longest
+    for day in {day for day, _ in want}:
+        own = [n for (d, _), n in sizes.items() if d == day]
+        assert len(own) <= 1 + sum(own) / limit
