@@ -190,3 +190,17 @@ def test_compact_raw_zone(spark, root):
     for day in {day for day, _ in want}:
         own = [n for (d, _), n in sizes.items() if d == day]
         assert len(own) <= 1 + sum(own) / limit
+
+
+def test_refresh_reports_failed_and_skipped_stages(spark, root, monkeypatch):
+    from sandlake.plans import jobs
+
+    def broken(*args):
+        raise ValueError("made to fail for the test")
+
+    status = lambda: {r.stage: r.status for r in Q.full_refresh(spark, root).collect()}
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "tier_job", broken)
+        assert status() == {"discover": "SUCCEEDED", "tier": "FAILED", "team": "SKIPPED", "register": "FAILED"}
+    monkeypatch.setattr(jobs.Z, "discovered_rows", broken)
+    assert status() == {"discover": "FAILED", "tier": "SKIPPED", "team": "SKIPPED", "register": "FAILED"}
