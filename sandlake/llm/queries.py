@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandlake.llm import (
-    decontaminate, disclosure, jaccard, language, pieces, quality, shards, toxicity, urls, warc,
+    alignment, decontaminate, disclosure, hyperminhash, jaccard, language, pieces, quality, shards, toxicity, urls, warc,
 )
 from sandlake.llm.texts import held_out
 from sandlake.sources.tables import new_work_dir, read_table
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def piece_model_file() -> str:
@@ -25,6 +25,11 @@ def piece_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def byte_model_file() -> str:
+    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     docs = read_table(spark, root, "documents")
@@ -93,6 +98,17 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.similar_classes(read_table(spark, root, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of three-word shingles, its class of near-duplicates and whether it is the one to keep."""
+    return hyperminhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie on each other in every document."""
+    return alignment.align_tokens(read_table(spark, root, "documents"), byte_model_file(), piece_model_file()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Identifiers in every document, and the words near them that would disclose them."""
     found = disclosure.find_personal_data(read_table(spark, root, "documents"))
