@@ -8,8 +8,9 @@ registers, corrected for those that are equal by chance, estimates the Jaccard
 similarity and sorts out most pairs; the others are compared on their full sets.
 
 Groups are compared in blocks, each with the group's least document, so that
-large groups of copies hang together through it.  A large group that is still in
-several classes is filed again by a further band, until its parts fit a block.
+large groups of copies hang together through it.  Where a few members remain
+outside the largest class, only they are compared with every block.  A group
+with many such members is filed again by a further band.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandlake.llm.jaccard import gram_set
@@ -33,7 +34,7 @@ BANDS, ROWS = 36, 7
 #: Bands that join most near copies; the others then serve only groups that are still in several classes.
 FIRST_BANDS = 6
 #: Documents in one block.
-BLOCK = 1000
+BLOCK = 500
 #: Chance that the registers of two different least hashes are equal: 2^-MANTISSA for equal leading zeros, which a
 #: third of them have.
 BY_CHANCE = 2.0 ** -MANTISSA / 3
@@ -145,18 +146,27 @@ def with_class(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def still_apart(grouped: DataFrame, labels: DataFrame) -> DataFrame:
-    """The groups whose members are in more than one class, with the classes."""
+    """The groups whose members are in more than one class, with the classes.
+
+    ``others`` counts the members outside the group's largest class, ``other`` marks them.
+    """
     placed = with_class(grouped, labels)
-    apart = placed.groupBy("band", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b").select("band", "key")
-    return written(placed.join(for_join(written(apart, "apart")), ["band", "key"]), "still_apart")
+    classes = placed.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("size"))
+    apart = classes.groupBy("band", "key").agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("all")).where(
+        "main.size < all").select("band", "key", F.col("main.class").alias("main"), (F.col("all") - F.col("main.size")).alias("others"))
+    return written(placed.join(for_join(written(apart, "apart")), ["band", "key"]).withColumn(
+        "other", F.col("class") != F.col("main")).drop("main"), "still_apart")
 
 
-def link_members(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)`` links among the members of each group, compared block by block."""
+def link_members(grouped: DataFrame, everywhere: Column, sets: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)`` links among the members of each group, compared block by block.
+
+    A member is in one block of its group, those marked ``everywhere`` are in all.
+    """
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = grouped.withColumn("part", F.pmod(F.xxhash64("name"), blocks).cast("int"))
-    least = grouped.where("name = least").withColumn("part", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    members = own.unionByName(least).select(F.xxhash64("band", "key", "part").alias("block"), "name", "class").distinct()
+    own = F.array(F.pmod(F.xxhash64("name"), blocks).cast("int"))
+    parts = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(own)
+    members = grouped.withColumn("part", F.explode(parts)).select(F.xxhash64("band", "key", "part").alias("block"), "name", "class")
 
     def run(batches):
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
@@ -191,15 +201,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, n: int = 3, text: str =
     wanted = written(grouped.select(F.col("name").alias("doc_id")).distinct(), "wanted")
     sets = written(with_text_columns(docs.join(for_join(wanted), "doc_id"), lambda texts: [[gram_set(t, n).tobytes() for t in texts]],
                                      "grams binary", ["doc_id"], text).withColumnRenamed("doc_id", "name"), "grams")
-    near = grouped.where(F.col("band") < FIRST_BANDS).withColumn("class", F.col("name"))
-    links = link_members(near, sets, percent)
+    least = F.col("name") == F.col("least")
+    links = link_members(grouped.where(F.col("band") < FIRST_BANDS).withColumn("class", F.col("name")), least, sets, percent)
     labels = connected_components(spark, links)
     rest = still_apart(grouped.where((F.col("band") >= FIRST_BANDS) | (F.col("members") > BLOCK)), labels)
     while not rest.isEmpty():
-        links = links.unionByName(link_members(rest, sets, percent))
+        # The largest class need not be compared with itself, so it is split and the few other members meet all of it.
+        few = F.col("others") <= BLOCK
+        links = links.unionByName(link_members(rest, F.when(few, F.col("other")).otherwise(least), sets, percent))
         labels = connected_components(spark, links)
-        # Parts agree in ever more bands, until they fit a block or are so alike that all are linked to their least member.
-        large = still_apart(rest.where(F.col("members") > BLOCK).drop("class"), labels)
+        # Groups with many others are filed again by a further band each time, until their parts have few or are so
+        # alike that all are linked to their least member.
+        large = still_apart(rest.where(~few).select("name", "band", "key", "members", "least"), labels)
         parts = large.select("name", F.col("band").alias("last"), F.col("key").alias("whole")).join(first, "name").select(
             "name", "last", "whole", F.posexplode("bands").alias("band", "key")).where("band > last")
         rest = still_apart(groups_of(parts.select("name", "band", F.xxhash64("last", "whole", "key").alias("key"))), labels)
