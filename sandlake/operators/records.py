@@ -67,10 +67,15 @@ def transform(df: DataFrame, day: Column | None = None) -> DataFrame:
     ``arrival_ts``.  Output columns: the delivery columns plus the input's
     other columns and helper columns prefixed ``_`` (``_obj`` the parsed
     object, ``_has_points`` / ``_points`` the normalised points,
-    ``_incoming_day`` the payload's own processing day).
+    ``_incoming_day`` the payload's own processing day, ``_no_data`` whether the
+    message came without data, which ``data`` shows as empty text).
     """
-    stamped_day = utc_day(F.col("arrival_ts")) if day is None else day
-    d = with_points(decode(df))
+    return tag_decoded(decode(df), utc_day(F.col("arrival_ts")) if day is None else day)
+
+
+def tag_decoded(decoded: DataFrame, stamped_day: Column) -> DataFrame:
+    """:func:`transform` for messages that :func:`decode` or a mending step has decoded."""
+    d = with_points(decoded)
     d = J.with_field(d, "_obj", DAY_KEY, "_d")
     failure = decode_failure(F.col("record_id"), F.col("data"), F.col("_text"), F.col("_obj"))
     d = (
@@ -95,6 +100,7 @@ def transform(df: DataFrame, day: Column | None = None) -> DataFrame:
         .withColumn("result", F.when(ok, F.lit(OK)).otherwise(F.lit(FAILED)))
         .withColumn("processing_date", F.when(ok, F.col("_day")))
         .withColumn("payload", F.when(ok, payload))
+        .withColumn("_no_data", F.col("data").isNull())
         .withColumn("data", F.when(ok, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("data"), F.lit(""))))
     )
 

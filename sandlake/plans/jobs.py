@@ -109,7 +109,7 @@ def ingest_batch(messages: DataFrame, root: str) -> dict[str, str]:
     folders are overwritten on a rerun.
     """
     paths = {"deliveries": f"{root}/deliveries", "raw": f"{root}/raw", "errors": f"{root}/errors"}
-    t = R.transform(messages).select(*R.DELIVERY_COLUMNS, F.col("arrival_ts"))
+    t = R.transform(messages).select(*R.DELIVERY_COLUMNS, F.col("arrival_ts"), F.col("_no_data").alias("no_data"))
     t.write.mode("overwrite").option("compression", "snappy").parquet(paths["deliveries"])
     written = messages.sparkSession.read.parquet(paths["deliveries"])
     write_zones(written, paths["raw"], paths["errors"], mode="overwrite")
@@ -121,7 +121,8 @@ def write_zones(tagged: DataFrame, raw_path: str, errors_path: str, mode: str) -
     ok = tagged.where(F.col("result") == R.OK).select(F.col("payload").alias("value"), "processing_date")
     lake.write_partitioned(ok, raw_path, ["processing_date"], mode=mode, fmt="text")
     for kind in R.ERROR_TYPES:
-        bad = tagged.where(F.col("error_type") == kind).select("record_id", "data", utc_day(F.col("arrival_ts")).alias("arrival_day"))
+        bad = tagged.where(F.col("error_type") == kind).select(
+            "record_id", F.when(~F.col("no_data"), F.col("data")).alias("data"), utc_day(F.col("arrival_ts")).alias("arrival_day"))
         lake.write_partitioned(bad, f"{errors_path}/{kind}", [], mode=mode, fmt="json")
 
 

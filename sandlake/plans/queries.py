@@ -10,6 +10,7 @@ and return what they read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,18 @@ def dead_letter_sink(spark: SparkSession, root: str) -> DataFrame:
     """Failed records read back from the error zone written by the streaming ingest."""
     out = new_work_dir(spark, "dead_letters")
     ST.run_to_end(ST.start_ingest(_message_stream(spark, root), out, f"{out}/_checkpoint"))
-    return ST.read_errors(spark, out).select("record_id", "data", "error_type", "arrival_day")
+    return ST.read_errors(spark, out).select("record_id", F.coalesce("data", F.lit("")).alias("data"), "error_type", "arrival_day")
+
+
+def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Failed records mended and ingested again: what each failed for, and what it still fails for."""
+    from sandlake.streaming import replay
+
+    out = new_work_dir(spark, "dead_letter_replay")
+    ST.run_to_end(ST.start_ingest(_message_stream(spark, root), out, f"{out}/_checkpoint"))
+    ST.run_to_end(replay.start_replay(spark, out, f"{out}/_replay"))
+    return replay.read_replays(spark, out).select(
+        "record_id", F.coalesce("data", F.lit("")).alias("data"), "error_type", "error_after", "processing_date", "Puntos")
 
 
 def raw_day_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -347,6 +359,17 @@ def compact_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     return flows.compact_zone(_lines(spark, root), new_work_dir(spark, "compact_raw_zone"))
 
 
+def forget_players(spark: SparkSession, root: str, ids: Sequence[str] = ("100001",)) -> DataFrame:
+    """Players erased from the raw zone's files and from the tables built on it; lines and erased lines per file."""
+    from sandlake.plans import erasure
+
+    out = new_work_dir(spark, "forget_players")
+    erasure.write_zone(_lines(spark, root), f"{out}/raw")
+    report = erasure.forget_players(spark, f"{out}/raw", ids)
+    jobs.full_refresh(spark, erasure.current_lines(spark, f"{out}/raw"), f"{out}/tables", _database("remaining"))
+    return report
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Discover, tier job, team job if tiers succeeded, register; one status row per stage."""
     out = new_work_dir(spark, "full_refresh")

@@ -83,6 +83,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on whichever file system it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/sandlake/{job}/{uuid.uuid4().hex}"

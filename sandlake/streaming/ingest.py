@@ -18,6 +18,7 @@ committed batch ended and a run with no new input writes nothing.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from sandlake.operators.rawzone import with_string_field
 
 DELIVERIES_SCHEMA = (
     "record_id string, result string, error_type string, processing_date string, payload string, "
-    "data string, arrival_ts timestamp, partition_key string, batch string"
+    "data string, arrival_ts timestamp, partition_key string, no_data boolean, batch string"
 )
 RAW_ZONE_SCHEMA = "value string, processing_date string, batch string"
 ERRORS_SCHEMA = "record_id string, data string, arrival_day string, batch string"
@@ -45,16 +46,23 @@ def write_ingest_batch(tagged: DataFrame, batch: str, root: str) -> None:
     """Write one tagged micro-batch to the three zones, replacing only this batch's folders."""
     paths = zone_paths(root)
     delivered = f"{paths['deliveries']}/batch={batch}"
-    deliveries = tagged.select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key")
+    deliveries = tagged.select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key", "no_data")
     deliveries.write.mode("overwrite").parquet(delivered)
     t = tagged.sparkSession.read.schema(deliveries.schema).parquet(delivered)
-    ok = t.where(F.col("result") == R.OK).select(F.col("payload").alias("value"), "processing_date", F.lit(batch).alias("batch"))
-    ok.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processing_date", "batch").text(paths["raw"])
+    land_payloads(t.where(F.col("result") == R.OK), batch, root)
     for kind in R.ERROR_TYPES:
-        t.where(F.col("error_type") == kind).select("record_id", "data", utc_day(F.col("arrival_ts")).alias("arrival_day")) \
+        data = F.when(~F.col("no_data"), F.col("data")).alias("data")
+        t.where(F.col("error_type") == kind).select("record_id", data, utc_day(F.col("arrival_ts")).alias("arrival_day")) \
             .write.mode("overwrite").json(f"{paths['errors']}/{kind}/batch={batch}")
 
 
+def land_payloads(good: DataFrame, batch: str, root: str) -> None:
+    """Write ``payload`` of the good records to the raw zone by day, replacing only this batch's folders."""
+    lines = good.select(F.col("payload").alias("value"), "processing_date", F.lit(batch).alias("batch"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("processing_date", "batch").text(
+        zone_paths(root)["raw"])
+
+
 def tagged_stream(messages: DataFrame, dedup: bool = False) -> DataFrame:
     """The ingest transform over a message stream; with ``dedup``, exact repeats are dropped first.
 
@@ -69,20 +77,26 @@ def tagged_stream(messages: DataFrame, dedup: bool = False) -> DataFrame:
             src.withColumn("_h1", F.xxhash64(row)).withColumn("_h2", F.hash(row))
             .dropDuplicates(["_h1", "_h2"]).drop("_h1", "_h2")
         )
-    return R.transform(src).select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key")
+    return R.transform(src).select(*R.DELIVERY_COLUMNS, "arrival_ts", "partition_key", F.col("_no_data").alias("no_data"))
 
 
 def start_ingest(messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                  dedup: bool = False) -> StreamingQuery:
     """Start the ingest query over a streaming message DataFrame."""
     tagged = tagged_stream(messages, dedup=dedup)
+    return start_batches(tagged, lambda df, batch: write_ingest_batch(df, batch, root), checkpoint, trigger)
+
+
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start ``write(micro-batch, name)``, whose name stays the same when a batch is repeated after a failure."""
     query_id, known = [], threading.Event()
 
-    def write(df: DataFrame, number: int) -> None:
+    def named(df: DataFrame, number: int) -> None:
         known.wait()
-        write_ingest_batch(df, f"{query_id[0]}-{number}", root)
+        write(df, f"{query_id[0]}-{number}")
 
-    writer = tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query_id.append(query.id)
     known.set()
@@ -105,6 +119,7 @@ def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Failed records of the error zone; ``data`` is null where the message came without any."""
     folder = zone_paths(root)["errors"]
     return reduce(DataFrame.unionByName, (
         spark.read.schema(ERRORS_SCHEMA).json(f"{folder}/{kind}").withColumn("error_type", F.lit(kind)) for kind in R.ERROR_TYPES))
