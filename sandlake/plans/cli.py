@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 from sandlake.operators.records import MESSAGE_SCHEMA
 from sandlake.plans import jobs
 from sandlake.plans.flows import raw_zone_lines
-from sandlake.streaming.ingest import run_to_end, start_ingest
+from sandlake.streaming.delivery import deliver
+from sandlake.streaming.ingest import start_ingest
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,8 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", choices=("json", "parquet"), default="json")
     p.add_argument("--root", required=True, help="lake folder receiving deliveries, raw and errors")
     p.add_argument("--checkpoint", required=True, help="folder that remembers what has been ingested")
-    p.add_argument("--batch-bytes", type=int, default=64 * 1024 * 1024, help="input of one micro-batch at most")
-    p.add_argument("--interval", default="60 seconds", help="time between micro-batches")
+    p.add_argument("--batch-bytes", type=int, default=64 * 1024 * 1024, help="deliver when this much has come in")
+    p.add_argument("--interval", type=float, default=60.0, help="deliver after this many seconds at the latest")
     p.add_argument("--once", action="store_true", help="stop when everything present has been ingested")
     p = sub.add_parser("refresh", help="tier and team tables from the raw zone, with each stage's status")
     p.add_argument("--raw", required=True, help="raw zone folder, one processing_date=<day> folder per day")
@@ -56,8 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stream":
         messages = spark.readStream.schema(MESSAGE_SCHEMA).format(args.format).option(
             "maxBytesPerTrigger", str(args.batch_bytes)).load(args.messages)
-        trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
-        run_to_end(start_ingest(messages, args.root, args.checkpoint, trigger))
+        deliver(spark, args.messages, lambda: start_ingest(messages, args.root, args.checkpoint), args.batch_bytes, args.interval,
+                rounds=1 if args.once else None)
     else:
         jobs.ingest_batch(spark.read.parquet(args.messages), args.root)
 

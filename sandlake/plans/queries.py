@@ -370,6 +370,18 @@ def forget_players(spark: SparkSession, root: str, ids: Sequence[str] = ("100001
     return report
 
 
+def versioned_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The team table of every version, with one refresh after each day's raw files arrive."""
+    from sandlake.plans import versions
+
+    out, lines = new_work_dir(spark, "versioned_refresh"), _lines(spark, root)
+    for day in sorted(r[0] for r in lines.select(P.DAY).distinct().collect()):
+        lines.where(F.col(P.DAY) == day).select("line").write.option("lineSep", "\n").text(f"{out}/raw/{P.DAY}={day}")
+        ST.run_to_end(versions.start_refresh(spark, f"{out}/raw", f"{out}/store", f"{out}/_checkpoint"))
+    versions.register_newest(spark, f"{out}/store", _database("newest"))
+    return versions.team_versions(spark, f"{out}/store")
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Discover, tier job, team job if tiers succeeded, register; one status row per stage."""
     out = new_work_dir(spark, "full_refresh")
