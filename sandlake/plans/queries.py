@@ -343,6 +343,18 @@ def discover_raw(spark: SparkSession, root: str) -> DataFrame:
     return Z.discover_columns(lines)
 
 
+def raw_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the raw zone at any depth, its kinds and when each occurred; registers a table with these fields."""
+    from sandlake.operators import fields
+
+    out, db = new_work_dir(spark, "raw_schema_history"), _database("nested")
+    fields.field_history(spread(_lines(spark, root))).write.parquet(f"{out}/fields")
+    history = spark.read.schema(fields.FIELDS_SCHEMA).parquet(f"{out}/fields")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    fields.register_lines(spark, _lines(spark, root), history, f"{out}/lines", f"{db}.raw_lines")
+    return history
+
+
 def raw_zone_to_table(spark: SparkSession, root: str) -> DataFrame:
     """One typed player table from raw-zone lines of any schema."""
     from sandlake.plans import flows
