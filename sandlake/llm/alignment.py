@@ -17,8 +17,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 
 from sandlake.llm.texts import for_join, with_text_columns, written
 
+#: Links of remembered units, before a Python worker's memory starts anew.
+REMEMBERED = 2_000_000
 #: How byte-level vocabularies split a text before they merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -78,6 +81,14 @@ def byte_entries(path: str) -> dict[bytes, int]:
     return {bytes(of_character[c] for c in token): i for token, i in vocabulary.items() if all(c in of_character for c in token)}
 
 
+class Numbered(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Aligner:
     """Encodes a text with a byte-level and a piece vocabulary and aligns the tokens."""
 
@@ -97,35 +108,47 @@ class Aligner:
         #: Every id as text with the separator that follows it.
         self.width = max(len(self.byte_sizes), len(self.piece_sizes))
         self.shown = np.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.width)])
+        across = any(re.search("[^▁]▁", self.pieces.id_to_piece(i)) for i in ids)
+        self.cuts = re.compile(r"(?!)" if across else r"(?<=\S) (?=\S)")
+        self.forget()
 
-    def tokens(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both lists for every text; none if a list does not spell the text with a space before it."""
-        for text, b in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            whole = " " + (text or "")
-            a, spelled = self.bytes.encode_ordinary(whole), whole.encode("utf-8", "surrogatepass")
-            same = text and b"".join(map(self.piece_bytes.__getitem__, b)) == spelled and self.bytes.decode_bytes(a) == spelled
-            yield (a, b) if same else ([], [])
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both lists for the text with a space before it; none if a list does not spell that."""
+        a, b = self.bytes.encode_ordinary(" " + text), self.pieces.encode(text, num_threads=1)
+        if b"".join(map(self.piece_bytes.__getitem__, b)) != (" " + text).encode("utf-8", "surrogatepass"):
+            a, b = [], []
+        return np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
 
-    def align(self, texts: list[str | None]) -> list[tuple]:
-        """``(n_a, n_b, n_groups, n_links, n_group_links, groups, pairs, times)`` of every text.
+    def unit_tokens(self, units: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of both lists and how many of each belong to every unit.
 
-        The texts' matrices lie along the diagonal of one, so a few products serve them all.
+        Units are encoded together, with a space between them, unless one of them cannot be spelled.
         """
-        lists = list(self.tokens(texts))
-        a, b = (np.fromiter(chain.from_iterable(x), dtype=np.int64) for x in zip(*lists))
-        a_until, b_until = (np.cumsum([0, *map(len, x)]) for x in zip(*lists))
+        a, b = self.tokens(" ".join(units))
+        if len(a) or len(units) == 1:
+            ends = np.cumsum([len(u.encode("utf-8", "surrogatepass")) + 1 for u in units]) if len(a) else np.zeros(1)
+            sizes = (np.diff(np.searchsorted(np.cumsum(s[x]), ends, side="right"), prepend=0)
+                     for s, x in ((self.byte_sizes, a), (self.piece_sizes, b)))
+            yield a, b, *sizes
+        else:
+            yield from self.unit_tokens(units[:len(units) // 2])
+            yield from self.unit_tokens(units[len(units) // 2:])
+
+    def align_units(self, units: list[str]) -> None:
+        """Align and remember new units.  Their matrices lie along the diagonal of one, so a few products serve them all."""
+        # White space at the end of a unit would run into the space before the next.
+        stops = [0, *(i for i, u in enumerate(units[:-1], start=1) if u[-1].isspace()), len(units)]
+        found = chain.from_iterable(self.unit_tokens(units[i:j]) for i, j in pairwise(stops))
+        a, b, a_sizes, b_sizes = map(np.concatenate, zip(*found))
         a_ends, b_ends = np.cumsum(self.byte_sizes[a]), np.cumsum(self.piece_sizes[b])
-        a_text = np.repeat(np.arange(len(texts)), np.diff(a_until))
-        per_text = lambda rows: np.bincount(a_text[rows], minlength=len(texts)).tolist()
+        a_unit = np.repeat(np.arange(len(units)), a_sizes)
+        per_unit = lambda rows: np.bincount(a_unit[rows], minlength=len(units))
 
         places = np.arange(a_ends[-1] if len(a) else 0)
         of_a = Rows.incidence(np.concatenate([[0], a_ends]), places)
         of_b = Rows.incidence(np.concatenate([[0], b_ends]), places)
         links = of_a.times(of_b.transposed(len(places)), len(b))
-        linked, size = links.row_numbers(), len(self.piece_sizes)
-        cells, times = np.unique((a_text[linked] * len(self.byte_sizes) + a[linked]) * size + b[links.columns], return_counts=True)
-        of_text, pairs = np.divmod(cells, len(self.byte_sizes) * size)
-        pairs, pairs_until = pairs // size << 32 | pairs % size, np.searchsorted(of_text, np.arange(len(texts) + 1))
+        linked = links.row_numbers()
 
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
@@ -134,12 +157,40 @@ class Aligner:
         shared = a_groups.times(b_groups.transposed(len(cuts)), len(b))
         ends_group = np.flatnonzero(np.diff(a_group, append=len(cuts)))
 
+        self.counts.append(np.column_stack([a_sizes, b_sizes, per_unit(ends_group), per_unit(linked), per_unit(shared.row_numbers())]))
+        self.links.append(a[linked] << 32 | b[links.columns])
         shown = self.listed(a, b, a_group, b_group, len(cuts))
-        until = a_until + b_until
-        return list(zip(
-            np.diff(a_until).tolist(), np.diff(b_until).tolist(), per_text(ends_group), per_text(linked), per_text(shared.row_numbers()),
-            (shown[i:j].tobytes().translate(None, b"\0")[:-1] for i, j in pairwise(until)),
-            (pairs[i:j] for i, j in pairwise(pairs_until)), (times[i:j] for i, j in pairwise(pairs_until))))
+        until = np.concatenate([[0], np.cumsum(np.char.str_len(shown))])[np.cumsum([0, *(a_sizes + b_sizes)])]
+        whole = shown.tobytes().translate(None, b"\0")
+        self.groups += [whole[i:j - 1] for i, j in pairwise(until.tolist())]
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple]:
+        """``(n_a, n_b, n_groups, n_links, n_group_links, groups, pairs, times)`` of every text.
+
+        Both lists end a token before a single space between other characters, so
+        the units between such spaces are aligned one by one, and each only once.
+        """
+        if sum(map(len, self.links)) > REMEMBERED:
+            self.forget()
+        units = [list(map(self.known.__getitem__, self.cuts.split(t))) if t else [] for t in texts]
+        if new := len(self.known) - len(self.groups):
+            self.align_units(list(islice(reversed(self.known), new))[::-1])
+            self.counts, self.links = [np.concatenate(self.counts)], [np.concatenate(self.links)]
+            self.ends = np.cumsum(self.counts[0][:, 3])
+        for at in units:
+            counts = self.counts[0][at]
+            if not at or not counts[:, 0].all():
+                yield 0, 0, 0, 0, 0, None, [], []
+                continue
+            sizes = counts[:, 3]
+            taken = np.repeat(self.ends[at] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            yield *counts.sum(axis=0).tolist(), b";".join(map(self.groups.__getitem__, at)), *np.unique(self.links[0][taken], return_counts=True)
+
+    def forget(self) -> None:
+        """Start without remembered units."""
+        self.known = Numbered()
+        self.groups: list[bytes] = []
+        self.counts, self.links = [np.zeros((0, 5), dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
 
     def listed(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, groups: int) -> np.ndarray:
         """All ids group by group with the mark after each, so that they read ``a1,a2|b1;a3|b2,b3;``."""
@@ -159,7 +210,7 @@ def aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
-def small_lots(texts: list[str | None], characters: int = 100_000) -> Iterator[list[str | None]]:
+def small_lots(texts: list[str | None], characters: int = 400_000) -> Iterator[list[str | None]]:
     """The texts in lots of about that many characters, or a single longer text."""
     lot, size = [], 0
     for text in texts:

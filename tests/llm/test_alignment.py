@@ -68,11 +68,12 @@ def test_alignment_equals_a_plain_comparison(spark, libraries):
     # Odd texts made up for the test: special tokens, byte names, private characters, lone marks and long runs.
     rng = random.Random(4)
     odd = [None, "", " ", "\n\n", "<|endoftext|> <s>a</s> <0x41>", "▁a", "é́ \U0001F600\U0001F9D1‍\U0001F680", "\x00\x1f\x85﻿",
-           "ab" * 900, " " * 300, "12345678 $%&", "don't  stop\r\n\tnow", "日本語のテキスト", "same words", "same words"]
+           "ab" * 900, " " * 300, "12345678 $%&", "don't  stop\r\n\tnow", "日本語のテキスト", "same words", "same words",
+           "a  ", "b  ", "c \n ", "d\t", "  e", "f ▁", "g  "]
     alphabet = "abcdeé ßñ\n .,'▁日\U0001F600"
     texts = odd + ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(150)]
     docs = spark.createDataFrame([(i, t, 7, "x") for i, t in enumerate(texts)], "doc_id long, text string, N_a int, _row string")
-    found = alignment.align_tokens(docs.repartition(3), BYTE_FILE, PIECE_FILE, keep=["doc_id", "N_a"])
+    found = alignment.align_tokens(docs.coalesce(2), BYTE_FILE, PIECE_FILE, keep=["doc_id", "N_a"])
     got = {r["doc_id"]: tuple(r[n] for n in NAMES) for r in found.select("doc_id", *NAMES).collect()}
     for i, want in enumerate(plain_alignment(libraries, texts)):
         assert got[i] == want, texts[i]
@@ -92,4 +93,4 @@ def test_products_of_sparse_matrices():
 def test_long_text(libraries):
     own = alignment.Aligner(BYTE_FILE, PIECE_FILE)
     text = "ka lo-mi 7 " * 30_000
-    assert own.align([text])[0][0] == len(libraries[0].encode(" " + text, add_special_tokens=False).ids)
+    assert next(own.align([text]))[0] == len(libraries[0].encode(" " + text, add_special_tokens=False).ids)
