@@ -1,14 +1,16 @@
 """Strict JSON-object parsing and lossless re-serialisation, as column expressions.
 
-Spark's JSON reader keeps the text of every non-string value but hands back
-string values without their quotes, so ``"7"`` and ``7`` would look alike.  To
-keep them apart, every string token is first prefixed with a private-use
-marker character.  After parsing, each top-level entry's value is:
-
-* a value starting with the marker was a JSON string (its content follows);
+Spark's JSON reader hands back string values without their quotes, so ``"7"`` and
+``7`` would look alike, and it rewrites numbers, so ``21.50`` would become ``21.5``.
+To keep them apart and exact, every string token is first prefixed with a
+private-use marker character, and every number is put into a string of its own
+with another marker.  After parsing, each top-level entry's value is:
+
+* a value starting with the string marker was a JSON string (its content follows);
+* a value starting with the number marker was a number (its text follows);
 * ``null`` was JSON null;
-* any other value is the compact JSON text of a number, boolean, list or
-  object, with the marker still inside nested strings.
+* any other value is the compact JSON text of a boolean, list or object, with
+  the markers still inside.
 
 A text counts as *exactly one JSON object* when ``[text]`` parses as a
 one-element array of objects and ``{"v":text}`` parses too: trailing content
@@ -26,10 +28,17 @@ from pyspark.sql import functions as F
 
 # Private-use character inserted after the opening quote of every string token.
 MARK = chr(0xE000)
+# Private-use character before the text of a number.
+NUMBER = chr(0xE001)
 
 # One JSON string token (unrolled loop, possessive, so it runs in linear time).
 STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
+# One number and all that stands between it and the number before: strings, signs without digits and other characters.
+# A number before a colon is no value and stays as it is, so that the parser rejects it.
+NUMBER_TOKEN = (r'(?s)\G((?:[^"0-9-]++|-(?![0-9])|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)')
+
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -53,9 +62,10 @@ _EXTRA_NON_NUMERIC = r"[+-]INF|\+Infinity|\+NaN|-NaN"
 _NON_NUMERIC_QUOTED = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 
-def mark_strings(text: Column) -> Column:
-    """Prefix the content of every JSON string token with the marker."""
-    return F.regexp_replace(text, STRING_TOKEN, '"' + MARK + "$1\"")
+def marked(text: Column) -> Column:
+    """``text`` with its markers: before the content of every string, and around every number."""
+    strings = F.regexp_replace(text, STRING_TOKEN, '"' + MARK + "$1\"")
+    return F.regexp_replace(strings, NUMBER_TOKEN, '$1"' + NUMBER + "$2\"")
 
 
 def marked_key(name: str) -> str:
@@ -75,7 +85,7 @@ def with_object(df: DataFrame, text: str, out: str = "_obj") -> DataFrame:
         F.instr(t, "INF") + F.instr(t, "+Inf") + F.instr(t, "NaN") > 0,
         F.regexp_replace(t, STRING_TOKEN, '""').rlike(_EXTRA_NON_NUMERIC),
     ).otherwise(F.lit(False))
-    d = df.withColumn("_jm", mark_strings(t))
+    d = df.withColumn("_jm", marked(t))
     d = d.withColumn(
         "_ja", F.from_json(F.concat(F.lit("["), F.col("_jm"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
     ).withColumn(
@@ -130,7 +140,7 @@ def kind(raw: Column) -> Column:
         .when(raw.isin("true", "false"), F.lit("boolean"))
         .when(raw.startswith("{"), F.lit("object"))
         .when(raw.startswith("["), F.lit("array"))
-        .when(raw.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(raw.rlike(f"^{NUMBER}-?[0-9]+$"), F.lit("integer"))
         .otherwise(F.lit("number"))
     )
 
@@ -151,14 +161,15 @@ def quote(text: Column) -> Column:
 def unmark_nested(raw: Column) -> Column:
     """Plain JSON text of a marked list or object (markers removed, non-numeric tokens unquoted)."""
     unquoted = F.regexp_replace(raw, r'([\[{,:])"(NaN|Infinity|-Infinity)"', "$1$2")
-    return F.regexp_replace(unquoted, r'([\[{,:])"' + MARK, '$1"')
+    numbers = F.regexp_replace(unquoted, r'([\[{,:])"' + NUMBER + '([^"]*)"', "$1$2")
+    return F.regexp_replace(numbers, r'([\[{,:])"' + MARK, '$1"')
 
 
 def value_text(raw: Column) -> Column:
     """Text of a marked raw value: a string's content, a number's JSON text, booleans as
     ``true``/``false``, lists and objects as JSON text; null for JSON null."""
     return (
-        F.when(raw.startswith(MARK), raw.substr(F.lit(2), F.length(raw)))
+        F.when(raw.startswith(MARK) | raw.startswith(NUMBER), raw.substr(F.lit(2), F.length(raw)))
         .when(raw.isin(*_NON_NUMERIC_QUOTED), F.regexp_replace(raw, '"', ""))
         .when(raw.startswith("{") | raw.startswith("["), unmark_nested(raw))
         .otherwise(raw)
@@ -170,6 +181,7 @@ def to_json_text(raw: Column) -> Column:
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(raw.startswith(MARK), quote(raw.substr(F.lit(2), F.length(raw))))
+        .when(raw.startswith(NUMBER), raw.substr(F.lit(2), F.length(raw)))
         .when(raw.isin(*_NON_NUMERIC_QUOTED), F.regexp_replace(raw, '"', ""))
         .when(raw.startswith("{") | raw.startswith("["), unmark_nested(raw))
         .otherwise(raw)

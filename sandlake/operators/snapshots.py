@@ -15,7 +15,7 @@ PLAYER_FIELDS = ["IdPersona", "ApellidosNombre", "Puntos", "EquipoVoleyPlaya"]
 
 def with_array(df: DataFrame, text: str, out: str = "_arr") -> DataFrame:
     """Add ``out``: marked raw elements of column ``text`` when it is exactly one JSON array, else null."""
-    d = df.withColumn("_am", J.mark_strings(F.col(text)))
+    d = df.withColumn("_am", J.marked(F.col(text)))
     d = d.withColumn(
         "_aw", F.from_json(F.concat(F.lit("["), F.col("_am"), F.lit("]")), "array<string>", J.JSON_OPTIONS)
     ).withColumn(
