@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sandlake.functions import jsontext as J
+from sandlake.functions.dates import utc_date
 from sandlake.functions.tiers import TIER_LABELS
 from sandlake.operators import players as P
 from sandlake.operators import rawzone as Z
@@ -42,6 +43,20 @@ def landing_ingest(spark: SparkSession, snapshots: DataFrame, root: str) -> Data
         F.when(F.col("result") == R.OK, F.col("_c_value")).alias("Puntos"), F.col("value").alias("payload"))
 
 
+def ingest_with_stops(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Ingest a message table that arrives in parts, stopping after each; the deliveries of all runs.
+
+    Each third of the month's days is appended to a landing folder and ingested to its end by a
+    run of its own, as after a stop.
+    """
+    day = F.dayofmonth(utc_date(F.col("arrival_ts")))
+    for part, (low, high) in enumerate([(0, 10), (10, 20), (20, 31)]):
+        messages.where((day > low) & (day <= high)).write.parquet(f"{root}/landing/part={part}")
+        source = spark.readStream.schema(f"{R.MESSAGE_SCHEMA}, part int").parquet(f"{root}/landing").drop("part")
+        ST.run_to_end(ST.start_ingest(source, f"{root}/zones", f"{root}/checkpoint"))
+    return ST.read_deliveries(spark, f"{root}/zones").select(*R.DELIVERY_COLUMNS)
+
+
 def raw_zone_lines(spark: SparkSession, raw_path: str) -> DataFrame:
     """Lines of a raw zone folder with their day, as the refresh takes them."""
     return spark.read.schema("value string, processing_date string").text(raw_path).select(

@@ -103,6 +103,13 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_deliveries(spark, out).select(*R.DELIVERY_COLUMNS)
 
 
+def stream_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming ingest in several runs with stops between them; equal to one uninterrupted run."""
+    from sandlake.plans import flows
+
+    return flows.ingest_with_stops(spark, _message_table(spark, root), new_work_dir(spark, "stream_ingest_restart"))
+
+
 def dedup_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streaming ingest that lands each repeated delivery only once."""
     out = new_work_dir(spark, "dedup_ingest")

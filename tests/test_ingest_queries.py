@@ -12,6 +12,7 @@ import pytest
 
 from sandlake.plans import queries as Q
 from tests import plain_ingest as P
+from tests.conftest import _norm, same_value
 
 
 @pytest.fixture(scope="module")
@@ -115,10 +116,10 @@ def test_normalize_points(spark, odd, messages):
         if failure is not None:
             continue
         has, raw, val = P.points_text(json.loads(text))
-        want.append((rid, has, val, (not has) or val is not None))
+        want.append((rid, has, raw, val, (not has) or val is not None))
     norm = lambda v: ("nan",) if isinstance(v, float) and math.isnan(v) else v
-    assert _bag((r.record_id, r.has_puntos, norm(r.puntos), r.valid) for r in got) == \
-        _bag((a, b, norm(c), d) for a, b, c, d in want)
+    assert _bag((r.record_id, r.has_puntos, r.raw, norm(r.puntos), r.valid) for r in got) == \
+        _bag((a, b, raw, norm(c), d) for a, b, raw, c, d in want)
 
 
 def test_error_type_counts(spark, odd, messages, expected):
@@ -129,7 +130,8 @@ def test_error_type_counts(spark, odd, messages, expected):
     want = {k: (len(v), len({x[0] for x in v}), min(x[1] for x in v), max(x[1] for x in v)) for k, v in groups.items()}
     got = {r.error_type: (r.failed, r.keys, r.first_arrival, r.last_arrival)
            for r in Q.error_type_counts(spark, odd).collect()}
-    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
+    utc = lambda ts: (ts if ts.tzinfo else ts.astimezone()).astimezone(dt.timezone.utc)
+    assert {k: (*v[:2], *map(utc, v[2:])) for k, v in got.items()} == {k: (*v[:2], *map(utc, v[2:])) for k, v in want.items()}
 
 
 def test_ingest_daily_summary_and_reconciliation(spark, odd, messages, expected):
@@ -183,10 +185,13 @@ def test_streaming_summaries_equal_batch(spark, odd, expected):
     for e in ok:
         t = e[4].get("EquipoVoleyPlaya")
         teams[t if isinstance(t, str) else None].append(e[4].get("Puntos"))
-    got = {r.EquipoVoleyPlaya: (r.players, r.total) for r in Q.streaming_team_summary(spark, odd).collect()}
+    got = {r.EquipoVoleyPlaya: (r.players, r.total, r.mean) for r in Q.streaming_team_summary(spark, odd).collect()}
     assert set(got) == set(teams)
     for t, pts in teams.items():
-        assert got[t][0] == len(pts)
+        known = [p for p in pts if p is not None]
+        total = sum(known) if known else None
+        assert got[t][0] == len(pts) and same_value(_norm(got[t][1]), _norm(total), 1e-6)
+        assert same_value(_norm(got[t][2]), _norm(total / len(known) if known else None), 0.0051)
     tiers = collections.Counter()
     for e in ok:
         p = e[4].get("Puntos")
@@ -208,6 +213,7 @@ def test_streaming_error_counts(spark, odd, messages, expected):
     got = {(r.hour_start.replace(tzinfo=None), r.error_type): (r.failed, r.share)
            for r in Q.streaming_error_counts(spark, odd).collect()}
     assert {k: v[0] for k, v in got.items()} == dict(per)
+    assert all(math.isclose(share, failed / hours[hour]) for (hour, _), (failed, share) in got.items())
 
 
 def test_buffered_delivery_accounts_for_every_message(spark, odd, expected):

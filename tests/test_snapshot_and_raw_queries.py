@@ -134,6 +134,7 @@ def test_snapshot_to_team_table(spark, root, snapshots):
         assert got[t].numero_jugadores == len(pts)
         if vals and all(math.isfinite(v) for v in vals):
             assert math.isclose(got[t].total_puntos_equipo, sum(vals), rel_tol=1e-9)
+            assert abs(got[t].media_puntos_equipo - sum(vals) / len(vals)) < 0.0051
 
 
 @pytest.fixture(scope="module")
