@@ -18,7 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandlake.llm.texts import for_join, written
+
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: Pages in one archive, which a reader holds whole.
+FILE_PAGES = 5000
 #: Records handed over at once while an archive is read.
 BATCH = 500
 RECORD = pa.schema([(c, pa.string()) for c in ("record_id", "type", "concurrent_to", "refers_to", "target_uri", "date",
@@ -52,13 +56,15 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """Writes ``pages`` (page_id, url, html) as gzipped WARC files under ``path``.
 
     Of pages with equal html, the one with the largest page_id keeps the payload
-    and the others revisit it.  Null html is an empty payload.  Only the ids and
-    digests are aggregated; the pages themselves move once.
+    and the others revisit it.  Null html is an empty payload.  Only ids and
+    digests are aggregated, and only repeated payloads are joined, so a payload on
+    very many pages stays spread over the files that their rows came in.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     digested = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), html.alias("html"),
                             payload_digest(html).alias("digest"))
-    holders = digested.groupBy("digest").agg(F.max("page_id").alias("holder"))
+    holders = for_join(written(digested.groupBy("digest").agg(
+        F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages"), "payload_holders"))
     first = ~(F.col("page_id") < F.col("holder"))
     response = F.when(F.coalesce(first, F.lit(True)), F.lit("response")).otherwise(F.lit("revisit"))
     own, date = record_id(F.col("page_id"), "response"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -85,8 +91,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
                             F.col("kind") == "revisit", F.col("holder").cast("string")), F.lit("\r\n")), F.lit("")))),
     ]
     # The text writer ends each row with the last newline of its last record.
-    digested.join(holders, "digest").withColumn("kind", response).select(
-        F.regexp_replace(F.concat(*records), "\n$", "").alias("value")).write.option("compression", "gzip").text(path)
+    digested.join(holders, "digest", "left").withColumn("kind", response).select(
+        F.regexp_replace(F.concat(*records), r"\n\z", "").alias("value")).write.option("compression", "gzip").option(
+        "maxRecordsPerFile", FILE_PAGES).text(path)
 
 
 def parse(stream) -> Iterator[dict]:
