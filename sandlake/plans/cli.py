@@ -7,6 +7,8 @@ Examples (ship the package with ``--py-files sandlake.zip``)::
     spark-submit sandlake/plans/cli.py ingest --messages /lake/landing --root /lake/zones
     spark-submit sandlake/plans/cli.py stream --messages /lake/landing --format json --root /lake/zones \\
         --checkpoint /lake/checkpoints/ingest
+    spark-submit sandlake/plans/cli.py replay --root /lake/zones --checkpoint /lake/checkpoints/replay
+    spark-submit sandlake/plans/cli.py forget --raw /lake/zones/raw 100001 100002
     spark-submit sandlake/plans/cli.py refresh --raw /lake/zones/raw --root /lake/tables --database lake
 """
 
@@ -18,9 +20,11 @@ from pyspark.sql import SparkSession
 
 from sandlake.operators.records import MESSAGE_SCHEMA
 from sandlake.plans import jobs
+from sandlake.plans.erasure import forget_players
 from sandlake.plans.flows import raw_zone_lines
 from sandlake.streaming.delivery import deliver
-from sandlake.streaming.ingest import start_ingest
+from sandlake.streaming.ingest import run_to_end, start_ingest
+from sandlake.streaming.replay import open_errors, start_replay
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -46,6 +50,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--raw", required=True, help="raw zone folder, one processing_date=<day> folder per day")
     p.add_argument("--root", required=True, help="lake folder receiving the processed tables")
     p.add_argument("--database", required=True, help="database in which the tables are registered")
+    p = sub.add_parser("replay", help="mend failed records and ingest them again, each once")
+    p.add_argument("--root", required=True, help="lake folder that ingest writes to")
+    p.add_argument("--checkpoint", required=True, help="folder that remembers what has been replayed")
+    p = sub.add_parser("forget", help="erase players from the raw zone; refresh the tables afterwards")
+    p.add_argument("--raw", required=True, help="raw zone folder, as ingest writes it")
+    p.add_argument("ids", nargs="+", help="ids of the players")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sandlake-{args.job}").getOrCreate()
     if args.job == "tier":
@@ -54,6 +64,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.team_job(spark, args.database, args.table_name, args.output_path)
     elif args.job == "refresh":
         jobs.full_refresh(spark, raw_zone_lines(spark, args.raw), args.root, args.database).show()
+    elif args.job == "replay":
+        run_to_end(start_replay(spark, args.root, args.checkpoint))
+        open_errors(spark, args.root).groupBy("error_type", "error_after").count().show()
+    elif args.job == "forget":
+        forget_players(spark, args.raw, args.ids, part="batch").where("erased > 0").show(truncate=False)
     elif args.job == "stream":
         messages = spark.readStream.schema(MESSAGE_SCHEMA).format(args.format).option(
             "maxBytesPerTrigger", str(args.batch_bytes)).load(args.messages)

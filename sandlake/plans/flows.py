@@ -12,9 +12,10 @@ from sandlake.operators import players as P
 from sandlake.operators import rawzone as Z
 from sandlake.operators import records as R
 from sandlake.operators.ranking import join_null_safe, rank_desc
-from sandlake.plans import jobs
+from sandlake.plans import erasure, jobs
 from sandlake.plans.publish import publish_snapshots
 from sandlake.sources import lake
+from sandlake.sources.tables import folder_exists
 from sandlake.streaming import ingest as ST
 
 #: Input of one delivery at most.
@@ -58,7 +59,9 @@ def ingest_with_stops(spark: SparkSession, messages: DataFrame, root: str) -> Da
 
 
 def raw_zone_lines(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Lines of a raw zone folder with their day, as the refresh takes them."""
+    """Lines of a raw zone folder with their day, as the refresh takes them; without those of erased players."""
+    if folder_exists(spark, f"{raw_path}_manifest"):
+        return erasure.current_lines(spark, raw_path, "batch").select("line", Z.DAY)
     return spark.read.schema("value string, processing_date string").text(raw_path).select(
         F.col("value").alias("line"), "processing_date")
 
