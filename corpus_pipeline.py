@@ -7,6 +7,9 @@ remains is encoded into pieces.  Every stage reads all that the one before kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +20,42 @@ from sandlake.sources.tables import read_table
 Documents = DataFrame
 
 
+def where_judged(docs: Documents, judge: Callable[..., DataFrame], verdict: str) -> Documents:
+    """The rows of ``docs`` that meet ``verdict``, a condition on the columns that ``judge`` adds.
+
+    Meanwhile the documents' own columns have other names, so none is mistaken for a result or replaced by one.
+    """
+    own = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
+    judged = judge(docs.toDF(*own.values()), keep=list(own.values()), text=own["text"])
+    return judged.where(verdict).select(*(F.col(now).alias(name) for name, now in own.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: Documents, sf_dir: str) -> Documents:
     """Documents below the toxicity threshold."""
     model = toxicity.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, keep=docs.columns).where("predicted = 0").select(*docs.columns)
+    return where_judged(docs, partial(toxicity.score_toxicity, model=model), "predicted = 0")
 
 
 def drop_near_copies(spark: SparkSession, docs: Documents, sf_dir: str) -> Documents:
-    """The document with the least doc_id of each class of near copies."""
-    classes = jaccard.similar_classes(docs)
-    extra = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near copies, that with the least doc_id.
+
+    Rows are told apart by a number of their own, so a null or repeated doc_id neither saves a copy nor drops another text.
+    """
+    rows = written(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                               F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = jaccard.similar_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copied = written(classes.where("component_id <> doc_id").select(F.col("doc_id").alias("row"), "component_id"), "copies")
+    grouped = copied.union(copied.select(F.col("component_id").alias("row"), "component_id").distinct())
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    placed = written(rows.join(grouped, "row").select("row", "component_id", order.alias("place")), "placed")
+    kept = placed.groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(placed.select("row").join(kept, "row", "left_anti"), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: Documents, sf_dir: str) -> Documents:
     """Documents that share no run of ten words with the benchmark."""
-    found = decontaminate.find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"), keep=docs.columns)
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    return where_judged(docs, partial(decontaminate.find_benchmark_text, benchmark=read_table(spark, sf_dir, "benchmark")),
+                        "not contaminated")
 
 
 def remove_personal_data(spark: SparkSession, docs: Documents, sf_dir: str) -> Documents:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sandlake.llm.texts import written
 from tests.llm.test_corpus_operators import text
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
@@ -57,3 +59,17 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path, docum
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, written_tables(spark, str(tmp_path), [])).count() == 0
+
+
+def test_columns_and_rows_of_the_caller_pass_every_stage(spark, tmp_path, documents):
+    """Columns named like results, and doc_ids that are null or shared by different texts."""
+    folder = written_tables(spark, str(tmp_path), documents)
+    copy = text(301, 60)
+    rows = [(1, text(301, 60), 0.1, 5, "a"), (1, text(302, 60), 0.2, 6, "b"), (None, text(303, 60), 0.3, 7, "c"), (2, copy, 0.4, 8, "d"),
+            (None, copy, 0.5, 9, "e"), (2, text(304, 60), 0.6, 10, "f"), (3, None, 0.7, 11, "g"), (3, None, 0.8, 12, "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Score double, n_words int, offending string") \
+        .withColumn("n_chars", F.length("text").cast("long"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, folder), "stage")
+        assert docs.columns == ["doc_id", "text", "Score", "n_words", "offending", "n_chars"]
+    assert {tuple(r)[:5] for r in docs.collect()} == {r for r in rows if r[4] not in "de"}
