@@ -68,3 +68,33 @@ def parse_decimal_text(text: Column) -> Column:
 def round_half_away(value: Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals, half away from zero; NaN and infinity pass through."""
     return F.round(value, scale)
+
+
+def grouped_text(value: Column) -> Column:
+    """``value`` as plain decimal text with a comma between groups of three whole digits, such as ``1,234.5``.
+
+    It has the fewest decimals that still read back as the same double.  NaN and
+    infinity keep their names, and zero has no sign.
+    """
+    size = F.abs(value)
+    text = size.cast("string")  # 1234.5 or 1.2345E10
+    mantissa = F.substring_index(text, "E", 1)
+    fraction = F.regexp_replace(F.substring_index(mantissa, ".", -1), "0+$", "")
+    digits = F.concat(F.substring_index(mantissa, ".", 1), fraction).try_cast("bigint").cast("string")
+    exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).try_cast("int")).otherwise(0) - F.length(fraction)
+    # The runtime sometimes prints one digit more than the double needs.
+    fewer = digits.substr(F.lit(1), F.length(digits) - 1).try_cast("bigint")
+    same = lambda n: F.concat_ws("E", n.cast("string"), (exponent + 1).cast("string")).try_cast("double") == size
+    shorter = F.when(same(fewer), fewer).when(same(fewer + 1), fewer + 1)
+    parts = F.struct(F.coalesce(shorter.cast("string"), digits).alias("digits"),
+                     F.when(shorter.isNotNull(), exponent + 1).otherwise(exponent).alias("exponent"))
+
+    def plain(p: Column) -> Column:
+        places = F.length(p["digits"]) + p["exponent"]
+        whole = F.when(places > 0, F.rpad(p["digits"].substr(F.lit(1), places), places, F.lit("0"))).otherwise("0")
+        decimals = F.when(places > 0, F.right(p["digits"], -p["exponent"])).otherwise(F.lpad(p["digits"], -p["exponent"], F.lit("0")))
+        return F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(whole, r"(?<=\d)(?=(?:\d{3})+$)", ","),
+                        F.when(p["exponent"] < 0, F.concat(F.lit("."), decimals)).otherwise(""))
+
+    finite = F.transform(F.array(parts), plain)[0]
+    return F.when(F.isnan(value) | (size == float("inf")), value.cast("string")).when(value.isNotNull(), finite)

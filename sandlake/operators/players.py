@@ -127,6 +127,20 @@ def team_key(team: Column) -> Column:
     return F.lower(trimmed)
 
 
+def recovered_ids(df: DataFrame) -> DataFrame:
+    """The rows without a player id, with ``candidates`` and ``recovered_id``.
+
+    ``candidates`` counts the ids that rows of the same name have, apart from case
+    and white space; a single one is the recovered id.  A null or blank name has
+    none.  Names are reduced to one row each before the join.
+    """
+    named = df.withColumn("_key", F.nullif(team_key(F.col(NAME)), F.lit("")))
+    owners = named.where(F.col(ID).isNotNull() & F.col("_key").isNotNull()).select("_key", ID).distinct().groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ID).alias("_id"))
+    return named.where(F.col(ID).isNull()).join(owners, "_key", "left").select(
+        *df.columns, F.coalesce("_n", F.lit(0)).cast("long").alias("candidates"), F.when(F.col("_n") == 1, F.col("_id")).alias("recovered_id"))
+
+
 def team_name_variants(df: DataFrame) -> DataFrame:
     """Exact spellings found for each normalised team name."""
     t = df.where(F.col(TEAM).isNotNull()).select(team_key(F.col(TEAM)).alias("team_key"), TEAM)
@@ -182,6 +196,12 @@ def latest_points(df: DataFrame) -> DataFrame:
     )
 
 
+def latest_names(df: DataFrame) -> DataFrame:
+    """Each player's name: the least among the rows of the latest day the player appears."""
+    names = df.where(F.col(ID).isNotNull()).groupBy(ID, DAY).agg(F.min(NAME).alias("_name"))
+    return names.groupBy(ID).agg(F.max_by("_name", DAY).alias(NAME))
+
+
 def points_history_changes(df: DataFrame) -> DataFrame:
     """Each player's points per day and the change since the previous day the player appeared."""
     d = day_points(df)

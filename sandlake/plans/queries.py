@@ -267,6 +267,16 @@ def streaming_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/result")
 
 
+def update_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How each points update on the stream moves its player in the ranking and between tiers."""
+    from sandlake.streaming import impact
+
+    out = new_work_dir(spark, "update_impact")
+    impact.store_standings(_players(spark, root), f"{out}/standings")
+    ST.run_to_end(impact.start_impacts(_message_stream(spark, root), f"{out}/standings", out, f"{out}/_checkpoint"))
+    return impact.read_impacts(spark, out).drop("batch")
+
+
 # --- publishing -------------------------------------------------------------------------------
 
 def keyed_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -603,6 +613,23 @@ def current_ranking_upsert(spark: SparkSession, root: str) -> DataFrame:
     return upsert_by_day(spark, _players(spark, root), f"{out}/current")
 
 
+def export_ranking_files(spark: SparkSession, root: str) -> DataFrame:
+    """The current player ranking written as ranking files, read back from them."""
+    from sandlake.plans import exports
+
+    out = new_work_dir(spark, "export_ranking_files")
+    exports.export_ranking(_players(spark, root), out)
+    return exports.exported_players(spark, out)
+
+
+def recover_player_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that lost their player id, with the id of the one player of that name."""
+    from sandlake.plans.recovery import recover_player_ids as recover
+
+    found = recover(_players(spark, root), new_work_dir(spark, "recover_player_ids"))
+    return found.select(P.NAME, P.TEAM, P.POINTS, P.DAY, "candidates", "recovered_id")
+
+
 def player_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return P.player_name_conflicts(_players(spark, root))
 
