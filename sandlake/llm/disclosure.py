@@ -13,6 +13,9 @@ identifiers have in common is their surroundings.  Taken together as one entity,
 they are disclosed by words that stand beside an identifier in most of their texts,
 as names do.
 
+A disclosing word gives its entity away wherever it stands, so it is looked for in all
+texts, also in those that hold no identifier themselves.
+
 Everything here is column expressions and joins.
 """
 
@@ -84,11 +87,33 @@ def places_near(places: DataFrame, held: DataFrame) -> DataFrame:
         F.max((F.col("start") < F.col("to")) & (F.col("from") < F.col("end"))).alias("inside"))
 
 
-def disclosing_terms(found: DataFrame, words: DataFrame, documents: int, share: float) -> DataFrame:
-    """``version`` and ``terms`` of the texts with words that give away an entity in them.
+def word_hashes() -> Column:
+    """The different words of the column ``text``, each as the hash of its lower-case form."""
+    return F.expr(f"array_distinct(transform(regexp_extract_all(text, r'({WORD})', 1), w -> xxhash64(lower(w))))")
+
+
+def as_terms(places: DataFrame) -> DataFrame:
+    """``version`` and ``terms``: the sorted ``places`` of each text."""
+    return places.groupBy("version").agg(F.array_sort(F.collect_set(
+        F.struct(F.lit("term").alias("kind"), "start", "end", "value"))).alias("terms"))
+
+
+def terms_elsewhere(texts: DataFrame, holding: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """``version`` and ``terms`` of the texts outside ``holding`` with one of the ``disclosing`` words.
+
+    Only texts with such a word have the places of their words worked out.
+    """
+    met = texts.select("version", F.explode(word_hashes()).alias("word")).join(for_join(disclosing), "word").select("version").distinct()
+    met = for_join(written(met.join(holding.select("version"), "version", "left_anti"), "met"))
+    places = texts.join(met, "version").select("version", F.expr(f"inline({matches('text', WORD)})"))
+    return written(as_terms(places.withColumn("word", F.xxhash64(F.lower("value"))).join(for_join(disclosing), "word")), "elsewhere")
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, words: DataFrame, documents: int, share: float) -> tuple[DataFrame, DataFrame]:
+    """``version`` and ``terms`` of the texts with words that give away an entity: those in ``found``, and all others.
 
-    ``found`` has the identifiers and word places of each different text, and
-    ``words`` the number of different texts of every word.  Words are known by their
+    ``found`` has the identifiers and word places of each different text with identifiers,
+    ``texts`` all texts, and ``words`` the number of different texts of every word.  Words are known by their
     64-bit hashes, so none is shuffled.  Entities that stand in the same texts are weighed as one.  Pairs that could not disclose enough even if
     they always met are dropped before they are counted.
     """
@@ -109,7 +134,6 @@ def disclosing_terms(found: DataFrame, words: DataFrame, documents: int, share:
     needed = (found.count() / documents) ** (1 - share)
     companions = beside.groupBy("word").agg(F.count(F.lit(1)).alias("of_beside")).join(words, "word").where(
         F.col("of_beside") >= needed * F.col("of_word"))
-    marked = beside.join(companions, "word").select("version", "word")
 
     # Each identifier by itself, in the whole of its texts.
     held = held.select("version", F.col("value").alias("entity")).distinct()
@@ -122,11 +146,14 @@ def disclosing_terms(found: DataFrame, words: DataFrame, documents: int, share:
     telling = written(pairs.groupBy(*entity, "word", "of_word").agg(F.count(F.lit(1)).alias("both")).where(
         discloses(F.col("both"))), "telling")
     sure = telling.join(telling.groupBy(*entity).agg(F.count(F.lit(1)).alias("rivals")), entity).where(
-        discloses(F.col("both"), F.col("rivals"))).select(*entity, "word")
-    marked = written(marked.union(pairs.join(sure, [*entity, "word"]).select("version", "word")).distinct(), "marked")
+        discloses(F.col("both"), F.col("rivals")))
+    disclosing = written(companions.select("word").union(sure.select("word")).distinct(), "disclosing")
 
-    return written(spelled.join(for_join(marked), ["version", "word"]).join(inside, ["version", "start"], "left_anti").groupBy("version").agg(F.array_sort(F.collect_set(
-        F.struct(F.lit("term").alias("kind"), "start", "end", "value"))).alias("terms")), "terms")
+    here = spelled.join(for_join(disclosing), "word")
+    only_here = here.groupBy("word").agg(F.count_distinct("version").alias("of_found"))
+    shared = written(only_here.join(words, "word").where("of_word > of_found").select("word"), "shared")
+    return (written(as_terms(here.join(inside, ["version", "start"], "left_anti")), "terms"),
+            terms_elsewhere(texts, found, shared))
 
 
 def with_spans(docs: DataFrame, keep: list[str], share: float, text: str) -> DataFrame:
@@ -146,20 +173,22 @@ def with_spans(docs: DataFrame, keep: list[str], share: float, text: str) -> Dat
         "row = coalesce(first, row)")
     # Each copy counts as its part of one text; rounding takes away what the fractions lack.
     words = written(texts.join(for_join(copied.select("version", "copies")), "version", "left").select(
-        F.explode(F.expr(f"array_distinct(transform(regexp_extract_all(lower(text), r'({WORD})', 1), w -> xxhash64(w)))")).alias("word"),
+        F.explode(word_hashes()).alias("word"),
         (1 / F.coalesce("copies", F.lit(1))).alias("part")).groupBy("word").agg(F.round(F.sum("part")).alias("of_word")), "words")
     extra = copied.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))).first()[0]
-    terms = disclosing_terms(different, words, max(found.count() - extra, 1), share)
+    terms, elsewhere = disclosing_terms(different, texts, words, max(found.count() - extra, 1), share)
     none = F.array().cast(terms.schema["terms"].dataType)
-    return holding.join(terms, "version", "left").select("doc", "base", F.coalesce("terms", none).alias("terms")).union(
-        found.where(F.size("base") == 0).select("doc", "base", none.alias("terms")))
+    others, met = found.where(F.size("base") == 0), for_join(elsewhere.select("version"))
+    judged = holding.union(others.join(met, "version", "left_semi").select(*holding.columns)).join(terms.union(elsewhere), "version", "left")
+    return judged.select("doc", "base", F.coalesce("terms", none).alias("terms")).union(
+        others.join(met, "version", "left_anti").select("doc", "base", none.alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.9, text: str = "text") -> DataFrame:
     """``doc_id``, ``base`` and ``terms`` of every document.
 
-    ``base`` lists the identifiers, ``terms`` all places of the words in the same
-    text that disclose at least ``share`` of an identifier's information, both as
+    ``base`` lists the identifiers, ``terms`` all places of the words that disclose
+    at least ``share`` of the information of an identifier in this or another text, both as
     ``(kind, start, end, value)`` in code points.  A null text has neither.  Exact
     copies count as one text, so they neither add evidence nor hide it.  Rows
     with a null or repeated doc_id are judged by their own text.
@@ -188,5 +217,5 @@ def remove_personal_data(docs: DataFrame, share: float = 0.9, text: str = "text"
         (a, s) -> if(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'out', a.out), named_struct('at', s.end,
             'out', concat(a.out, substring({old}, a.at + 1, s.start - a.at), s.label))),
         a -> concat(a.out, substring({old}, a.at + 1)))""")
-    new = F.when(F.size("base") > 0, clean).otherwise(F.expr(old)).alias(text)
+    new = F.when(F.size("base") + F.size("terms") > 0, clean).otherwise(F.expr(old)).alias(text)
     return with_spans(docs, docs.columns, share, text).select(*(new if c == text else F.col(f"doc.`{c}`") for c in docs.columns))

@@ -118,6 +118,18 @@ def test_disclosing_words_are_found_in_the_whole_text(spark):
     assert [(s["start"], s["value"]) for s in terms] == [(0, "Zorbafel"), (len(own) - 8, "zorbafel")]
 
 
+def test_a_disclosing_word_is_found_in_texts_without_identifiers(spark):
+    """The names and the address are made up for the test; one name has a letter whose lower-case form is longer."""
+    own = [f"{text(i, 9)} Zorbafel İbrafel me@site.org" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(own + ["kar Zorbafel lon İbrafel", "kar Zorbafel lon İbrafel"] + [text(i, 60) for i in range(10, 200)])),
+                                 "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in disclosure.find_personal_data(docs).collect()}
+    assert all([(s["start"], s["value"]) for s in rows[i]["terms"]] == [(4, "Zorbafel"), (17, "İbrafel")] for i in (8, 9))
+    assert len(rows) == 200 and not any(rows[i]["base"] or rows[i]["terms"] for i in range(10, 200))
+    clean = {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(docs).collect()}
+    assert clean[8] == clean[9] == "kar [NAME] lon [NAME]" and clean[10] == text(10, 60)
+
+
 def test_copies_do_not_hide_a_disclosing_word(spark):
     own = [f"{text(i, 9)} Zorbafel me@site.org" for i in range(3)]  # a name and an address made up for the test
     docs = spark.createDataFrame(list(enumerate(own + own[:1] * 300 + [text(i, 60) for i in range(3, 100)])), "doc_id long, text string")
