@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_PLAYERS_SCHEMA = (
     "IdPersona string, ApellidosNombre string, Puntos double, EquipoVoleyPlaya string, "
@@ -32,23 +33,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def needs_spread(df: DataFrame) -> bool:
-    """True when a batch scan yields fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when fewer splits of a batch scan hold rows than the cluster has cores.
+
+    A file is split by its bytes but read by its row groups, so most splits of a file with a single one are empty.
+    """
+    filled = df.select(F.spark_partition_id().alias("split")).distinct().count()
+    return filled < df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, force: bool | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer filled splits than cores.
 
-    Per-record decoding is CPU-bound; a small table stored as one row group
-    would otherwise be decoded by a single task.  Large inputs already have
-    at least as many splits as cores and are left as they are (no shuffle).
-    A streaming frame has no splits to count, so the caller decides with
-    ``force`` (for instance from :func:`needs_spread` on the same table read
-    in batch).
+    Per-record decoding is CPU-bound; a table stored in few row groups
+    would otherwise be decoded by few tasks.  Tables with
+    at least as many filled splits as cores are left as they are (no shuffle).
+    A micro-batch of a stream holds only part of a table, often a single file,
+    so streams are always spread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = force if force is not None else (False if df.isStreaming else needs_spread(df))
-    return df.repartition(cores) if wanted else df
+    return df.repartition(cores) if df.isStreaming or needs_spread(df) else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None,

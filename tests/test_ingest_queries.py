@@ -9,8 +9,11 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from sandlake.plans import queries as Q
+from sandlake.sources.tables import needs_spread
+from sandlake.streaming import ingest as ST
 from tests import plain_ingest as P
 from tests.conftest import _norm, same_value
 
@@ -221,3 +224,21 @@ def test_buffered_delivery_accounts_for_every_message(spark, odd, expected):
     assert sum(b.records for b in batches) == len(expected)
     assert sum(b.ok for b in batches) == sum(1 for e in expected if e[1] == "Ok")
     assert all(b.records >= b.ok for b in batches)
+
+
+def test_a_stream_of_a_file_with_one_row_group_is_decoded_by_all_cores(spark, odd, tmp_path):
+    """The file has more splits than there are cores, but only one of them holds rows."""
+    names = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in names}
+    used = []
+    try:
+        for k, v in names.items():
+            spark.conf.set(k, v)
+        table = spark.read.parquet(f"{odd}/ranking_messages.parquet")
+        assert table.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism and needs_spread(table)
+        count = lambda df, _: used.append(df.select(F.spark_partition_id().alias("task")).distinct().count())
+        ST.run_to_end(ST.start_batches(Q._message_stream(spark, odd), count, str(tmp_path)))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert used == [spark.sparkContext.defaultParallelism]
