@@ -156,7 +156,7 @@ def buffered_delivery(spark: SparkSession, root: str) -> DataFrame:
     characters of good payloads it landed.
     """
     out = new_work_dir(spark, "buffered_delivery")
-    src = stream_table(spark, root, "ranking_messages", R.MESSAGE_SCHEMA, max_bytes=64 * 1024 * 1024)
+    src = _message_stream(spark, root, max_bytes=64 * 1024 * 1024)
     ST.run_to_end(ST.start_ingest(src, out, f"{out}/_checkpoint"))
     d = ST.read_deliveries(spark, out)
     return d.groupBy(F.substring_index("batch", "-", -1).cast("long").alias("batch")).agg(

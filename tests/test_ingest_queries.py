@@ -226,6 +226,19 @@ def test_buffered_delivery_accounts_for_every_message(spark, odd, expected):
     assert all(b.records >= b.ok for b in batches)
 
 
+def test_every_micro_batch_is_decoded_by_all_cores(spark, odd, monkeypatch):
+    """A micro-batch of few bytes is often a single file with a single row group."""
+    used, write = [], ST.write_ingest_batch
+
+    def counted(tagged, batch, root):
+        used.append(tagged.select(F.spark_partition_id().alias("task")).distinct().count())
+        write(tagged, batch, root)
+
+    monkeypatch.setattr(ST, "write_ingest_batch", counted)
+    Q.buffered_delivery(spark, odd)
+    assert used and min(used) == spark.sparkContext.defaultParallelism
+
+
 def test_a_stream_of_a_file_with_one_row_group_is_decoded_by_all_cores(spark, odd, tmp_path):
     """The file has more splits than there are cores, but only one of them holds rows."""
     names = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
