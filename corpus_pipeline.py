@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandlake.llm import decontaminate, disclosure, jaccard, pieces, queries, toxicity
-from sandlake.llm.texts import written
+from sandlake.llm.texts import for_join, written
 from sandlake.sources.tables import read_table
 
 Documents = DataFrame
@@ -49,7 +49,9 @@ def drop_near_copies(spark: SparkSession, docs: Documents, sf_dir: str) -> Docum
     order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
     placed = written(rows.join(grouped, "row").select("row", "component_id", order.alias("place")), "placed")
     kept = placed.groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.row").alias("row"))
-    return rows.join(placed.select("row").join(kept, "row", "left_anti"), "row", "left_anti").select("doc.*")
+    # Only the numbers of the dropped rows go to the texts, which are not shuffled for it.
+    dropped = for_join(written(placed.select("row").join(kept, "row", "left_anti"), "dropped"))
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: Documents, sf_dir: str) -> Documents:

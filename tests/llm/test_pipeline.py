@@ -57,6 +57,20 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path, docum
     assert kept["pieces"][204]["n_tokens"] == kept["pieces"][205]["n_tokens"] == 0 < kept["pieces"][206]["n_tokens"]
 
 
+def test_dropping_copies_does_not_shuffle_the_texts(spark, tmp_path, documents):
+    """As with many copies: their list is larger than what is broadcast unasked."""
+    docs = spark.createDataFrame(documents, COLUMNS)
+    unasked = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert len(documents) - kept.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", unasked)
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, written_tables(spark, str(tmp_path), [])).count() == 0
 
