@@ -241,7 +241,7 @@ def test_every_micro_batch_is_decoded_by_all_cores(spark, odd, monkeypatch):
 
 def test_a_stream_of_a_file_with_one_row_group_is_decoded_by_all_cores(spark, odd, tmp_path):
     """The file has more splits than there are cores, but only one of them holds rows."""
-    names = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
+    names = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
     before = {k: spark.conf.get(k) for k in names}
     used = []
     try:
