@@ -127,7 +127,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, span: int = 10, k
     context = docs.sparkSession.sparkContext
     keep = [c for c in (docs.columns if keep is None else keep)
             if c not in ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")]
-    found = docs.select(*keep, F.col(text).alias("_text"))
+    # A text that is kept is read where it stands, not carried along a second time.
+    found, source = (docs.select(*keep), text) if text in keep else (docs.select(*keep, F.col(text).alias("_text")), "_text")
     shared_blocks = [context.broadcast(Benchmark(b, span, k)) for b in blocks(benchmark, words_per_block)]
     shared_blocks = shared_blocks or [context.broadcast(Benchmark([], span, k))]
     for i, shared in enumerate(shared_blocks):
@@ -138,7 +139,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, span: int = 10, k
 
         kept = [c for c in found.columns if c != "_text" or shared is not shared_blocks[-1]]
         found = with_text_columns(found, make, f"n_words bigint, _spans{i} array<bigint>, _items{i} array<string>",
-                                  kept, "_text")
+                                  kept, source)
     spans, items = (", ".join(f"{name}{i}" for i in range(len(shared_blocks))) for name in ("_spans", "_items"))
     return found.withColumn("_items", F.expr(f"array_sort(array_distinct(flatten(array({items}))))")).select(
         *keep, "n_words", F.expr(COVERED.format(spans=spans)).alias("n_hit"),

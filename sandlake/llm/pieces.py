@@ -145,14 +145,19 @@ class PieceEncoder:
         return self.model.decode(ids)
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
+class SharedEncoder:
+    """An encoder of a shipped model file, built once per Python worker.
 
+    It is broadcast, so it leaves a worker's memory, with the words it remembers, when later steps no longer use it.
+    """
+
+    def __init__(self, name: str):
+        self.name, self.built = name, None
 
-def encoder(model_file: str) -> PieceEncoder:
-    """The encoder of a model file, built once per Python process."""
-    if model_file not in _ENCODERS:
-        _ENCODERS[model_file] = PieceEncoder(model_file)
-    return _ENCODERS[model_file]
+    def encoder(self) -> PieceEncoder:
+        if self.built is None:
+            self.built = PieceEncoder(SparkFiles.get(self.name))
+        return self.built
 
 
 def digest(text: str) -> str:
@@ -168,10 +173,10 @@ def encode_pieces(docs: DataFrame, model_file: str, keep=None, text: str = "text
     """
     context = docs.sparkSession.sparkContext
     context.addFile(model_file)
-    name = model_file.rsplit("/", 1)[-1]
+    shared = context.broadcast(SharedEncoder(model_file.rsplit("/", 1)[-1]))
 
     def make(texts):
-        own = encoder(SparkFiles.get(name))
+        own = shared.value.encoder()
         found = [own.encode(t) for t in texts]
         columns = [[len(f) for f in found], [digest(",".join(map(own.texts.__getitem__, f))) for f in found],
                    [digest(own.decode(f)) for f in found]]

@@ -39,11 +39,16 @@ def with_text_columns(df: DataFrame, make: Callable[[list], Sequence], columns:
     ``columns`` is a DDL list; ``make`` takes the texts of one Arrow batch (null
     texts as None) and returns one list of values per column.  A kept column
     with the name of a computed one is replaced by it.  Kept columns pass
-    through as Arrow buffers, so no row is rebuilt in Python.
+    through as Arrow buffers, so no row is rebuilt in Python.  A text that is
+    kept as well is handed over once.
     """
     new = T.StructType.fromDDL(columns)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").alias("_text_in"))
+    source = df.select(*(F.col(f"`{c}`") for c in kept))
+    if kept.count(text) == 1 and source.schema[text].dataType == T.StringType():
+        place = kept.index(text)
+    else:
+        source, place = df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").alias("_text_in")), len(kept)
     types = [ARROW[f.dataType.simpleString()] for f in new.fields]
     names = kept + new.names
 
@@ -51,7 +56,7 @@ def with_text_columns(df: DataFrame, make: Callable[[list], Sequence], columns:
         for whole in batches:
             for at in range(0, whole.num_rows, AT_ONCE):
                 batch = whole.slice(at, AT_ONCE)
-                made = make(batch.column(len(kept)).to_pylist())
+                made = make(batch.column(place).to_pylist())
                 arrays = [pa.array(values, type=kind) for values, kind in zip(made, types)]
                 yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + arrays, names=names)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,26 @@ def test_columns_and_rows_of_the_caller_pass_every_stage(spark, tmp_path, docume
         docs = written(stage(spark, docs, folder), "stage")
         assert docs.columns == ["doc_id", "text", "Score", "n_words", "offending", "n_chars"]
     assert {tuple(r)[:5] for r in docs.collect()} == {r for r in rows if r[4] not in "de"}
+
+
+def test_filters_hand_each_text_over_once(spark, tmp_path, documents):
+    """Large texts are most of what a worker holds, so a filter that keeps them must not carry a second copy."""
+    folder = written_tables(spark, str(tmp_path), documents)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_benchmark_leaks):
+        plan = stage(spark, docs, folder)._jdf.queryExecution().optimizedPlan()
+        while plan.nodeName() != "MapInArrow":
+            plan = plan.children().head()
+        assert plan.children().head().output().size() == len(docs.columns)
+
+
+def test_later_steps_find_no_encoder_in_the_workers(spark, tmp_path, documents):
+    """The last stage's encoder and the words it remembers must not take memory from what runs next."""
+    def encoders(batches):
+        list(batches)
+        gc.collect()
+        held = sum(type(x).__name__ == "PieceEncoder" for x in gc.get_objects())
+        yield pa.RecordBatch.from_pydict({"held": pa.array([held], type=pa.int64())})
+
+    assert corpus_pipeline.encode(spark, spark.createDataFrame(documents, COLUMNS), str(tmp_path)).count() == len(documents)
+    assert {r["held"] for r in spark.range(0, 8, 1, 8).mapInArrow(encoders, "held long").collect()} == {0}
